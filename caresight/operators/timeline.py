@@ -207,3 +207,32 @@ def prior_events(
         (F.col("n_local") + F.col("n_far")).alias("n_before"),
         F.greatest("local_mark", "far_mark").alias("last_mark"),
     )
+
+
+def running_max(
+    df: DataFrame,
+    key: str,
+    bucket: Column,
+    order: list[Column],
+    value: Column,
+    name: str,
+    inclusive: bool = False,
+) -> DataFrame:
+    """Add ``name`` = max of ``value`` over the rows of the same ``key`` before this one in ``order``.
+
+    With ``inclusive`` the row itself counts too. ``bucket`` must be a coarse,
+    non-decreasing function of ``order`` (for example the month of a time).
+    Rows are windowed per ``(key, bucket)``, and a per-bucket summary carries
+    the maximum of all earlier buckets, so a key with a very long history is
+    spread over one task per bucket instead of landing in a single task.
+    ``value`` may be a struct: the maximum is then the lexicographic one.
+    """
+    staged = df.select("*", bucket.alias("_b"), value.alias("_v"))
+    upto = Window.currentRow if inclusive else -1
+    w_in = Window.partitionBy(key, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, upto)
+    local = staged.withColumn("_in", F.max("_v").over(w_in))
+    summary = staged.groupBy(key, "_b").agg(F.max("_v").alias("_bmax"))
+    w_before = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    before = summary.select(key, "_b", F.max("_bmax").over(w_before).alias("_before"))
+    joined = local.join(before, [key, "_b"])
+    return joined.select(*df.columns, F.greatest("_in", "_before").alias(name))
