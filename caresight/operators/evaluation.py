@@ -14,28 +14,52 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def cumulative(df: DataFrame, order: list[Column], sums: dict[str, Column]) -> DataFrame:
-    """Add inclusive running sums of ``sums`` in the global order ``order``.
+def cumulative(df: DataFrame, order: list[Column], sums: dict[str, Column], by: list[str] | None = None) -> DataFrame:
+    """Add inclusive running sums of ``sums`` in the global order ``order`` (restarting per ``by`` group).
 
-    ``order`` must be a total order (add a unique key as the last column) for
-    the running sums to be repeatable.
+    ``order`` must be a total order within a group (add a unique key as the
+    last column) for the running sums to be repeatable.
     """
+    by = list(by or [])
     names = list(sums)
     staged = df.select("*", *[c.alias(f"_v_{n}") for n, c in sums.items()])
-    part = staged.orderBy(*order).withColumn("_pid", F.spark_partition_id())
-    w = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    part = staged.orderBy(*[F.col(b) for b in by], *order).withColumn("_pid", F.spark_partition_id())
+    w = Window.partitionBy("_pid", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = part.select("*", *[F.sum(f"_v_{n}").over(w).alias(f"_l_{n}") for n in names])
-    totals = part.groupBy("_pid").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in names])
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    totals = part.groupBy("_pid", *by).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in names])
+    # One row per (partition, group): the offsets table is bounded by the partition count.
+    before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        "_pid", *[F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_o_{n}") for n in names]
+        "_pid", *by, *[F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_o_{n}") for n in names]
     )
-    out = local.join(F.broadcast(offsets), "_pid")
+    out = local.join(F.broadcast(offsets), ["_pid", *by])
     return out.select(
         *df.columns, *[(F.col(f"_l_{n}") + F.col(f"_o_{n}")).alias(n) for n in names]
     )
 
 
+def roc_auc_by(df: DataFrame, by: list[str], label: str = "label", score: str = "risk") -> DataFrame:
+    """Exact ROC AUC per group: ``*by, n, positives, auc`` (ties count half; null with one class)."""
+    by_score = df.groupBy(*by, F.col(score).alias("s")).agg(
+        F.count_if(F.col(label) == 1).alias("pos"),
+        F.count_if(F.col(label) != 1).alias("neg"),
+    )
+    ranked = cumulative(by_score, [F.col("s").asc()], {"neg_le": F.col("neg")}, by=by)
+    return ranked.groupBy(*by).agg(
+        (F.sum("pos") + F.sum("neg")).cast("long").alias("n"),
+        F.sum("pos").cast("long").alias("positives"),
+        F.try_divide(
+            F.sum(F.col("pos") * (F.col("neg_le") - F.col("neg") * F.lit(0.5))),
+            F.sum("pos").cast("double") * F.sum("neg").cast("double"),
+        ).alias("auc"),
+    ).select(
+        *by,
+        "n",
+        "positives",
+        F.when((F.col("positives") > 0) & (F.col("positives") < F.col("n")), F.col("auc")).alias("auc"),
+    )
+
+
 def roc_auc(df: DataFrame, label: str = "label", score: str = "risk") -> DataFrame:
     """Exact area under the ROC curve, ties counting half; one row ``n, positives, auc``.
 
@@ -149,7 +173,7 @@ def calibration_bins(df: DataFrame, label: str = "label", score: str = "risk", b
 def regression_report(df: DataFrame, actual: str, predicted: str) -> DataFrame:
     """One row: n, RMSE, MAE and R-squared about the mean of ``actual``."""
     err = F.col(predicted) - F.col(actual)
-    mean_y = df.agg(F.avg(actual)).scalar()
+    mean_y = df.agg(F.avg(actual)).first()[0]
     return df.agg(
         F.count(F.lit(1)).alias("n"),
         F.sqrt(F.avg(err * err)).alias("rmse"),
