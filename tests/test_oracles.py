@@ -6,13 +6,19 @@ import pkgutil
 import pytest
 
 import caresight.plans
+import caresight.streaming
 from tests.oracle import assert_same
 
 
+def _modules():
+    for pkg in (caresight.plans, caresight.streaming):
+        for info in pkgutil.iter_modules(pkg.__path__):
+            yield importlib.import_module(f"{pkg.__name__}.{info.name}")
+
+
 def _pairs():
     out = []
-    for info in pkgutil.iter_modules(caresight.plans.__path__):
-        mod = importlib.import_module(f"caresight.plans.{info.name}")
+    for mod in _modules():
         for name in dir(mod):
             if name.endswith("_SQL") and isinstance(getattr(mod, name), str):
                 job = getattr(mod, name[: -len("_SQL")].lower(), None)
