@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caresight.functions.columns import MICROS_PER_DAY, MICROS_PER_HOUR, norm_code, norm_dx
+from caresight.operators.similarity import similar_pairs, smallest_members
 from caresight.operators.timeline import running_max
 from caresight.plans.common import CURRENT_CTE, current, sql_year, table
 from caresight.plans.records import lab_value, latest_lab_results, sql_norm_dx, sql_parse_decimal
@@ -294,6 +295,52 @@ FROM p, n, c ca, c cb WHERE ca.code = p.antecedent AND cb.code = p.consequent AN
 """
 
 
+SIMILAR_JACCARD = 0.5
+NEIGHBOURS = 5
+SIMILAR_BANDS = 24
+SIMILAR_ROWS = 2
+GROUP_CAP = 64
+
+
+def similar_patients(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
+    """For each patient, up to ``k`` others whose diagnosis-code sets have Jaccard similarity of at least 0.5.
+
+    Patients with identical code sets are one node (similarity 1 among them).
+    Distinct sets meet as MinHash candidates (24 bands of 2 rows find a pair
+    at 0.5 with probability above 0.999), are checked with the exact
+    Jaccard, and each set keeps its ``k + 1`` best partners (highest
+    similarity, then lowest patient id). A patient's neighbours are that list
+    without the patient. No step lists all pairs of a crowded group.
+    """
+    cur = current(spark, data_dir).where(F.col("patient_id").isNotNull()).select("encounter_id", "patient_id")
+    codes = diagnosis_codes(spark, data_dir).join(cur, "encounter_id").select("patient_id", "code").distinct()
+    per_patient = codes.groupBy("patient_id").agg(F.array_sort(F.collect_set("code")).alias("items"))
+    sets = per_patient.groupBy("items").agg(F.min("patient_id").alias("set_id"))
+    members = per_patient.join(sets, "items").select("set_id", "patient_id")
+    firsts = smallest_members(members, "set_id", "patient_id", k + 1)
+    pairs = similar_pairs(sets, "set_id", "items", SIMILAR_JACCARD, SIMILAR_BANDS, SIMILAR_ROWS, GROUP_CAP)
+    both_ways = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "jaccard"))
+    offered = (
+        both_ways.join(firsts.withColumnRenamed("set_id", "b"), "b")
+        .select(F.col("a").alias("set_id"), F.col("patient_id").alias("neighbour_id"), "jaccard")
+        .unionByName(firsts.select("set_id", F.col("patient_id").alias("neighbour_id"), F.lit(1.0).alias("jaccard")))
+    )
+    best = Window.partitionBy("set_id").orderBy(F.col("jaccard").desc(), F.col("neighbour_id").asc())
+    shortlist = (
+        offered.withColumn("_r", F.row_number().over(best))
+        .where(F.col("_r") <= k + 1)
+        .groupBy("set_id")
+        .agg(F.array_sort(F.collect_list(F.struct(F.col("_r"), F.col("neighbour_id"), F.col("jaccard")))).alias("cands"))
+    )
+    listed = members.join(shortlist, "set_id").select(
+        "patient_id",
+        F.slice(F.filter("cands", lambda c: c["neighbour_id"] != F.col("patient_id")), 1, k).alias("cands"),
+    )
+    return listed.select("patient_id", F.explode("cands").alias("c")).select(
+        "patient_id", F.col("c.neighbour_id").alias("neighbour_id"), F.col("c.jaccard").alias("jaccard")
+    )
+
+
 # ---------------------------------------------------------------------------
 # Data quality
 
