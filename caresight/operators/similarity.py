@@ -25,19 +25,26 @@ def jaccard(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 
-def _seeded_hash(seed: int):
-    return lambda item: F.xxhash64(F.lit(seed), item)
+def band_signatures(sets: DataFrame, key: str, items: str, bands: int, rows: int) -> DataFrame:
+    """``key, band, bucket``: each set's ``bands`` band signatures, each the hash of ``rows`` min-hashes.
 
-
-def minhash_bands(items: Column, bands: int, rows: int) -> Column:
-    """``bands`` band signatures of a set of strings, each the hash of ``rows`` min-hashes."""
-    mins = [F.array_min(F.transform(items, _seeded_hash(i))) for i in range(bands * rows)]
-    return F.array(*[F.xxhash64(F.lit(b), *mins[b * rows : (b + 1) * rows]) for b in range(bands)])
+    Items are exploded to one row each and the min-hashes are plain
+    aggregates, so the work is a single compiled pass over all items with a
+    partial aggregation per set.
+    """
+    exploded = sets.select(key, F.explode(items).alias("_item")).select(key, F.xxhash64("_item").alias("_h"))
+    mins = exploded.groupBy(key).agg(
+        *[F.min(F.xxhash64(F.lit(i), F.col("_h"))).alias(f"_m{i}") for i in range(bands * rows)]
+    )
+    signature = F.array(
+        *[F.xxhash64(F.lit(b), *[F.col(f"_m{b * rows + r}") for r in range(rows)]) for b in range(bands)]
+    )
+    return mins.select(key, F.posexplode(signature).alias("band", "bucket"))
 
 
 def candidate_pairs(sets: DataFrame, key: str, items: str, bands: int, rows: int, group_cap: int) -> DataFrame:
     """Distinct candidate pairs ``a < b`` of set keys that share a band bucket (crowded buckets split)."""
-    banded = sets.select(key, F.posexplode(minhash_bands(F.col(items), bands, rows)).alias("band", "bucket"))
+    banded = band_signatures(sets, key, items, bands, rows)
     sizes = banded.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("size"))
     parts = F.greatest(F.lit(1), F.ceil(F.col("size") / F.lit(group_cap)))
     grouped = banded.join(sizes, ["band", "bucket"]).select(
