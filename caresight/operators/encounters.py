@@ -110,7 +110,7 @@ def history(current: DataFrame, lookback_days: int = 365) -> DataFrame:
 
 
 def standin_risk(prior_visits: str = "prior_visits_365"):
-    """The simple reference score used to exercise evaluation: p / (p + 1)."""
+    """The simple baseline score used to exercise evaluation: p / (p + 1)."""
     p = F.coalesce(F.col(prior_visits), F.lit(0)).cast("double")
     return p / (p + F.lit(1.0))
 

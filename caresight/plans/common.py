@@ -1,4 +1,4 @@
-"""Shared pieces of the jobs: table loading and SQL fragments for reference checks.
+"""Shared pieces of the jobs: table loading and SQL fragments that state results for the checks.
 
 The SQL fragments are written for DuckDB over the raw tables registered as
 views under their own names. They state what a job returns in plain SQL and

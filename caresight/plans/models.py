@@ -38,7 +38,7 @@ from caresight.operators.encounters import history, readmission_labels
 from caresight.plans.clinical import HIGH_RISK_CATEGORIES
 from caresight.plans.common import COHORT_CTE, CURRENT_CTE, TRAIN_HASH, current, table
 from caresight.plans.records import sql_norm_dx
-from caresight.sources.models import latest_model_path, load_table_model, save_model, save_table_model
+from caresight.sources.models import latest_model_path, load_table_model, model_name, save_model, save_table_model
 from caresight.sources.sinks import run_dir, write_table
 
 SEED = 42
@@ -111,7 +111,7 @@ TRAIN_NAIVE_BAYES_SQL = f"WITH {NB_MODEL_CTE} SELECT CAST(label AS INTEGER) AS l
 
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every discharged current encounter with the saved naive Bayes readmission model."""
-    model_path = save_table_model(spark, "readmission_nb", train_naive_bayes(spark, data_dir))
+    model_path = save_table_model(spark, model_name("readmission_nb", data_dir), train_naive_bayes(spark, data_dir))
     model = load_table_model(spark, model_path)
     cur = current(spark, data_dir).where(F.col("patient_id").isNotNull() & F.col("discharge_time").isNotNull())
     rows = nb_slots(cur, table(spark, data_dir, "code_catalog"))
@@ -211,7 +211,7 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     best = result.where("best").first()
     if best is not None:
         refit = nb.fit(nb_training_rows(spark, data_dir).where("is_train"), smoothing=float(best["smoothing"]))
-        save_table_model(spark, "readmission_nb_cv", refit)
+        save_table_model(spark, model_name("readmission_nb_cv", data_dir), refit)
     return result
 
 
@@ -483,7 +483,7 @@ def readmission_train(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = readmission_rows(spark, data_dir)
     train = rows.where(F.col("label").isNotNull() & F.col("is_train"))
     model = fit_readmission_model(train)
-    save_model(spark, "readmission", model)
+    save_model(spark, model_name("readmission", data_dir), model)
     scored = score_readmission(model, train)
     width = len(DISCHARGE_NUMERIC) + len(MODEL_CATEGORICAL)
     auc = ev.roc_auc(scored)
@@ -495,10 +495,11 @@ def readmission_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_readmission_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The newest saved readmission model; fits and saves one first when none exists yet."""
-    path = latest_model_path(spark, "readmission")
+    name = model_name("readmission", data_dir)
+    path = latest_model_path(spark, name)
     if path is None:
         readmission_train(spark, data_dir).collect()
-        path = latest_model_path(spark, "readmission")
+        path = latest_model_path(spark, name)
     return PipelineModel.load(path)
 
 
@@ -533,7 +534,7 @@ def hospital_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = readmission_rows(spark, data_dir)
     cohort_rows = rows.where(F.col("label").isNotNull())
     model = fit_readmission_model(cohort_rows.where("is_train"))
-    save_model(spark, "readmission", model)
+    save_model(spark, model_name("readmission", data_dir), model)
     scored = score_readmission(model, cohort_rows.where(~F.col("is_train"))).select(
         "encounter_id", "patient_id", "label", "risk", "prediction"
     )
@@ -649,17 +650,39 @@ def regression_pipeline(numeric: list[str], categorical: list[str], label: str,
     )
 
 
+LOS_NUMERIC = ["age_years", "prior_visits_365", "prior_visits_all"]
+LOS_CATEGORICAL = ["admission_type", "dx_category", "sex"]
+
+
 def length_of_stay_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict stay length in hours from what is known at admission; held-out actual and predicted hours."""
-    rows = admission_rows(spark, data_dir)
+    """Predict stay length in hours from what is known at admission; held-out actual and predicted hours.
+
+    Stays are right-skewed, so the trees are fitted to log hours (squared
+    loss on the log is close to the conditional median on the hour scale)
+    and predictions are turned back into hours.
+    """
+    rows = admission_rows(spark, data_dir).withColumn("log_hours", F.log1p(F.greatest(F.col("los_hours"), F.lit(0.0))))
+    indexed = [f"{c}_idx" for c in LOS_CATEGORICAL]
+    pipeline = Pipeline(
+        stages=[
+            StringIndexer(inputCols=LOS_CATEGORICAL, outputCols=indexed, handleInvalid="keep", stringOrderType="alphabetAsc"),
+            VectorAssembler(inputCols=[*LOS_NUMERIC, *indexed], outputCol="features", handleInvalid="keep"),
+            GBTRegressor(
+                labelCol="log_hours", featuresCol="features", maxIter=40, maxDepth=4, stepSize=0.1,
+                minInstancesPerNode=20, seed=SEED, maxBins=64,
+            ),
+        ]
+    )
     train = stable_order(rows.where("is_train"), "encounter_id").persist()
     try:
-        model = regression_pipeline(ADMISSION_NUMERIC, ADMISSION_CATEGORICAL, "los_hours", "absolute").fit(train)
+        model = pipeline.fit(train)
     finally:
         train.unpersist()
     scored = model.transform(rows.where(~F.col("is_train")))
     return scored.select(
-        "encounter_id", F.col("los_hours").alias("actual_hours"), F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_hours")
+        "encounter_id",
+        F.col("los_hours").alias("actual_hours"),
+        F.greatest(F.expm1(F.col("prediction")), F.lit(0.0)).alias("predicted_hours"),
     )
 
 
@@ -716,7 +739,7 @@ def cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
 # Patient clusters
 
 CLUSTERS = 8
-CLUSTER_SEEDS = [1, 2, 3, 4]
+CLUSTER_SEEDS = list(range(1, 11))
 PROFILE = ["visits", "mean_los", "net_charges"]
 
 

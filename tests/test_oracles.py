@@ -1,4 +1,4 @@
-"""Every job that has reference SQL beside it must return exactly what the SQL returns."""
+"""Every job with a SQL statement of its result beside it must return exactly what the SQL returns."""
 
 import importlib
 import pkgutil
@@ -28,10 +28,10 @@ def _pairs():
 
 
 @pytest.mark.parametrize("job,sql", _pairs())
-def test_job_matches_reference_sql(spark, sf_dir, job, sql):
+def test_job_matches_its_sql(spark, sf_dir, job, sql):
     assert_same(job(spark, sf_dir), sql, sf_dir)
 
 
 @pytest.mark.parametrize("job,sql", _pairs())
-def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
+def test_job_matches_its_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), sql, odd_dir)
