@@ -432,8 +432,12 @@ def readmission_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 MODEL_CATEGORICAL = ["admission_type", "admission_source", "disposition", "sex", "payer", "dx_category"]
 
 
-def readmission_pipeline(seed: int = SEED, trees: int = 40, depth: int = 5) -> Pipeline:
-    """Feature stages and a gradient-boosted tree classifier, saved and loaded as one model."""
+def readmission_pipeline(seed: int = SEED, trees: int = 30, depth: int = 3) -> Pipeline:
+    """Feature stages and a gradient-boosted tree classifier, saved and loaded as one model.
+
+    Thirty shallow trees score at least as well on held-out patients as deeper
+    or longer ensembles, and each tree level is one pass over the training rows.
+    """
     indexed = [f"{c}_idx" for c in MODEL_CATEGORICAL]
     return Pipeline(
         stages=[
@@ -576,7 +580,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def train_tree_ensemble(spark: SparkSession, data_dir: str, kind: str = "gbt", trees: int = 40, depth: int = 5) -> DataFrame:
+def train_tree_ensemble(spark: SparkSession, data_dir: str, kind: str = "gbt", trees: int = 30, depth: int = 3) -> DataFrame:
     """A seeded tree ensemble (boosted trees, or a random forest) on discharge features; held-out risks."""
     rows = readmission_rows(spark, data_dir).where(F.col("label").isNotNull())
     if kind == "gbt":
