@@ -147,8 +147,12 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     folds it does not belong to, and every held-out row is scored against
     its own fold's models in a single join.
     """
-    rows = nb_training_rows(spark, data_dir).where("is_train").select(
-        "encounter_id", F.col("label").cast("int").alias("label"), "slots", "fold"
+    # One row per training encounter, read by every aggregation below and by the refit.
+    rows = (
+        nb_training_rows(spark, data_dir)
+        .where("is_train")
+        .select("encounter_id", F.col("label").cast("int").alias("label"), "slots", "fold")
+        .persist()
     )
     other_folds = F.filter(F.array(*[F.lit(k) for k in range(FOLDS)]), lambda k: k != F.col("fold"))
     per_label = rows.groupBy("fold", "label").agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("slots")).alias("occ"))
@@ -207,11 +211,14 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     per_a = per_fold.groupBy("a").agg(F.avg("acc").alias("mean_accuracy"))
     # Three rows, one per smoothing value.
     rank = F.row_number().over(Window.orderBy(F.col("mean_accuracy").desc(), F.col("a").asc()))
-    result = per_a.select(F.col("a").cast("double").alias("smoothing"), "mean_accuracy", (rank == 1).alias("best"))
+    path = f"{run_dir(spark, 'cross_validate')}/accuracy"
+    write_table(per_a.select(F.col("a").cast("double").alias("smoothing"), "mean_accuracy", (rank == 1).alias("best")), path)
+    result = spark.read.parquet(path)
     best = result.where("best").first()
     if best is not None:
-        refit = nb.fit(nb_training_rows(spark, data_dir).where("is_train"), smoothing=float(best["smoothing"]))
+        refit = nb.fit(rows, smoothing=float(best["smoothing"]))
         save_table_model(spark, model_name("readmission_nb_cv", data_dir), refit)
+    rows.unpersist()
     return result
 
 
