@@ -1,0 +1,31 @@
+"""Joins against a lookup table whose size is checked before it is broadcast.
+
+A table keyed by a vocabulary (admission types, lab test codes) is usually
+tiny, but a raw text column can hold any number of distinct values. The
+lookup is therefore counted first: up to :data:`BROADCAST_ROWS` rows it is
+broadcast, so the large side is joined map-side with no shuffle and a hot key
+costs nothing extra; beyond that it is joined by an ordinary shuffle join,
+which adaptive execution can still split where one key is hot.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROWS = 100_000
+
+
+def join_lookup(
+    big: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner", max_rows: int = BROADCAST_ROWS
+) -> DataFrame:
+    """Join ``big`` with ``lookup``, broadcasting ``lookup`` only when it has at most ``max_rows`` rows.
+
+    The lookup is persisted while it is counted, so the check and the join
+    read the same rows and an aggregated lookup is computed once.
+    """
+    cached = lookup.persist()
+    if cached.count() <= max_rows:
+        return big.join(F.broadcast(cached), on, how)
+    cached.unpersist()
+    return big.join(lookup, on, how)

@@ -35,6 +35,7 @@ from caresight.operators import evaluation as ev
 from caresight.operators import naive_bayes as nb
 from caresight.operators.charges import booked_amount, line_amount, lines_once
 from caresight.operators.encounters import history, readmission_labels
+from caresight.operators.lookup import join_lookup
 from caresight.plans.clinical import HIGH_RISK_CATEGORIES
 from caresight.plans.common import COHORT_CTE, CURRENT_CTE, TRAIN_HASH, current, table
 from caresight.plans.records import sql_norm_dx
@@ -834,7 +835,7 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     overall = train.agg(F.avg("y")).first()[0]
     # One row per admission type seen in training.
     by_type = train.groupBy("t").agg(F.avg("y").alias("type_mean"))
-    held = rows.where(~F.col("is_train")).join(F.broadcast(by_type), "t", "left").select(
+    held = join_lookup(rows.where(~F.col("is_train")), by_type, "t", "left").select(
         "y", F.coalesce("type_mean", F.lit(overall)).alias("prediction")
     )
     return ev.regression_report(held, "y", "prediction")
