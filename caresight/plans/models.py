@@ -491,9 +491,15 @@ def readmission_metrics(scored: DataFrame) -> DataFrame:
 
 
 def readmission_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the readmission model on training patients, save it with its feature stages, report the fit."""
+    """Fit the readmission model on training patients, save it with its feature stages, report the fit.
+
+    The training rows are written once to the run folder, so the fit and the
+    training-set scoring read a stored table instead of rebuilding the features.
+    """
+    out = run_dir(spark, "readmission_train")
     rows = readmission_rows(spark, data_dir)
-    train = rows.where(F.col("label").isNotNull() & F.col("is_train"))
+    write_table(rows.where(F.col("label").isNotNull() & F.col("is_train")), f"{out}/train_rows")
+    train = spark.read.parquet(f"{out}/train_rows")
     model = fit_readmission_model(train)
     save_model(spark, model_name("readmission", data_dir), model)
     scored = score_readmission(model, train)
@@ -542,15 +548,21 @@ def readmission_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hospital_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the readmission model on raw records, score held-out patients, write predictions and metrics."""
+    """Train the readmission model on raw records, score held-out patients, write predictions and metrics.
+
+    The cohort's feature rows are written once to the run folder and read back
+    for both the fit and the held-out scoring, so the joins that build them run
+    a single time and the model's lineage starts at a stored table.
+    """
+    out = run_dir(spark, "hospital_prediction")
     rows = readmission_rows(spark, data_dir)
-    cohort_rows = rows.where(F.col("label").isNotNull())
+    write_table(rows.where(F.col("label").isNotNull()), f"{out}/cohort_rows")
+    cohort_rows = spark.read.parquet(f"{out}/cohort_rows")
     model = fit_readmission_model(cohort_rows.where("is_train"))
     save_model(spark, model_name("readmission", data_dir), model)
     scored = score_readmission(model, cohort_rows.where(~F.col("is_train"))).select(
         "encounter_id", "patient_id", "label", "risk", "prediction"
     )
-    out = run_dir(spark, "hospital_prediction")
     write_table(scored, f"{out}/predictions")
     predictions = spark.read.parquet(f"{out}/predictions")
     write_table(readmission_metrics(predictions), f"{out}/metrics")
