@@ -56,6 +56,17 @@ def stable_order(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(key).sortWithinPartitions(key)
 
 
+def stored_rows(spark: SparkSession, rows: DataFrame, job: str) -> DataFrame:
+    """Write a model's feature rows once to a fresh run folder and read them back.
+
+    The fit and the held-out scoring then both start from the stored table, so
+    the joins that build the features run a single time.
+    """
+    path = f"{run_dir(spark, job)}/rows"
+    write_table(rows, path)
+    return spark.read.parquet(path)
+
+
 def risk_of(probability: str = "probability") -> Column:
     return vector_to_array(probability)[1]
 
@@ -602,7 +613,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_tree_ensemble(spark: SparkSession, data_dir: str, kind: str = "gbt", trees: int = 30, depth: int = 3) -> DataFrame:
     """A seeded tree ensemble (boosted trees, or a random forest) on discharge features; held-out risks."""
-    rows = readmission_rows(spark, data_dir).where(F.col("label").isNotNull())
+    rows = stored_rows(spark, readmission_rows(spark, data_dir).where(F.col("label").isNotNull()), f"tree_ensemble_{kind}")
     if kind == "gbt":
         pipeline = readmission_pipeline(trees=trees, depth=depth)
     elif kind == "rf":
@@ -686,6 +697,7 @@ def length_of_stay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     and predictions are turned back into hours.
     """
     rows = admission_rows(spark, data_dir).withColumn("log_hours", F.log1p(F.greatest(F.col("los_hours"), F.lit(0.0))))
+    rows = stored_rows(spark, rows, "length_of_stay_model")
     indexed = [f"{c}_idx" for c in LOS_CATEGORICAL]
     pipeline = Pipeline(
         stages=[
@@ -750,6 +762,7 @@ def cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
             F.coalesce(norm_text("admission_type"), F.lit("none")).alias("admission_type"),
         )
     )
+    rows = stored_rows(spark, rows, "cost_model")
     train = stable_order(rows.where("is_train"), "encounter_id").persist()
     try:
         model = regression_pipeline(COST_NUMERIC, COST_CATEGORICAL, "net", "squared").fit(train)
