@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caresight.sources.sinks import work_root
+from caresight.sources.sinks import run_dir, store_table
 
 
 def jaccard(a: Column, b: Column) -> Column:
@@ -80,26 +80,34 @@ def smallest_members(members: DataFrame, group: str, member: str, k: int, salts:
     return kept.withColumn("_r", F.row_number().over(second)).where(F.col("_r") <= k).select(group, member)
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """``node, component`` (the smallest node of its component) of an undirected edge list ``a, b``.
 
-    Minimum labels are propagated along edges until nothing changes; each
-    round's labels are checkpointed to the shared checkpoint folder so the
-    lineage stays short however many rounds it takes.
+    Alternates two steps until the edges no longer change: every node hands its
+    larger neighbours, then its smaller ones, to the smallest node it knows.
+    The edges shrink towards one star per component, so long chains take few
+    rounds and no node ever gathers its neighbours in one place. Each round is
+    written to the shared work folder, which keeps the plan short and lets the
+    job survive the loss of executors.
     """
-    work_root(spark)
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    labels = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("component")).withColumnRenamed("a", "node")
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        proposed = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("component").alias("c"))
-        updated = labels.join(proposed.withColumnRenamed("a", "node"), "node", "left").select(
-            "node",
-            F.least("component", F.coalesce("c", "component")).alias("component"),
-            (F.col("c") < F.col("component")).alias("changed"),
-        ).checkpoint(eager=True)
-        changed = updated.where("changed").limit(1).count()
-        labels = updated.select("node", "component")
-        if changed == 0:
+    folder = run_dir(spark, "components")
+
+    def stored(links: DataFrame, turn: int) -> tuple[DataFrame, tuple]:
+        saved = store_table(links.where(F.col("a") != F.col("b")).distinct(), f"{folder}/{turn}")
+        return saved, tuple(saved.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+    turn = 0
+    links, state = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), turn)
+    while state[0]:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+        larger = both.where(F.col("b") > F.col("a")).join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        nearest = larger.groupBy("a").agg(F.min("b").alias("low"))
+        smaller = larger.join(nearest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        turn += 1
+        before = state
+        links, state = stored(smaller.unionByName(nearest.select("a", F.col("low").alias("b"))), turn)
+        if state == before:
             break
-    return labels
+    members = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return members.unionByName(members.select(F.col("component").alias("node"), "component").distinct())

@@ -61,6 +61,12 @@ def write_predictions(
     write_table(df, path, partition_by=partition_by, format=format, mode="errorifexists")
 
 
+def store_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new folder and read it back: computed once, with no lineage left to replay."""
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Cut a long lineage by materialising ``df`` in the shared checkpoint folder."""
     return df.checkpoint(eager=True)
