@@ -4,8 +4,9 @@ Anything that needs a global order (AUC with ties, cumulative precision and
 recall by threshold, deciles) goes through :func:`cumulative`, a distributed
 running sum: a range-partitioned sort, a running sum inside each sorted
 partition, and an offset per partition taken from the per-partition totals.
-Only one row per partition is broadcast, so nothing grows with the data on
-the driver or in a single task.
+The sorted rows are written once with the partition they fell into, and both
+steps read that table: a second sort could cut the partitions elsewhere and
+pair rows with the wrong offset.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caresight.sources.sinks import run_dir, store_table
+
 
 def cumulative(df: DataFrame, order: list[Column], sums: dict[str, Column], by: list[str] | None = None) -> DataFrame:
     """Add inclusive running sums of ``sums`` in the global order ``order`` (restarting per ``by`` group).
@@ -23,18 +26,20 @@ def cumulative(df: DataFrame, order: list[Column], sums: dict[str, Column], by:
     by = list(by or [])
     names = list(sums)
     staged = df.select("*", *[c.alias(f"_v_{n}") for n, c in sums.items()])
-    part = staged.orderBy(*[F.col(b) for b in by], *order).withColumn("_pid", F.spark_partition_id())
+    ranged = staged.orderBy(*[F.col(b) for b in by], *order).withColumn("_pid", F.spark_partition_id())
+    part = store_table(ranged, run_dir(df.sparkSession, "running_sums"))
     w = Window.partitionBy("_pid", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = part.select("*", *[F.sum(f"_v_{n}").over(w).alias(f"_l_{n}") for n in names])
     totals = part.groupBy("_pid", *by).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in names])
-    # One row per (partition, group): the offsets table is bounded by the partition count.
+    # One row per partition and group, so this window never sees the data's rows.
     before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         "_pid", *by, *[F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_o_{n}") for n in names]
     )
-    out = local.join(F.broadcast(offsets), ["_pid", *by])
+    same = [F.col("l._pid") == F.col("o._pid"), *[F.col(f"l.{b}").eqNullSafe(F.col(f"o.{b}")) for b in by]]
+    out = local.alias("l").join(offsets.alias("o"), same)
     return out.select(
-        *df.columns, *[(F.col(f"_l_{n}") + F.col(f"_o_{n}")).alias(n) for n in names]
+        *[F.col(f"l.{c}") for c in df.columns], *[(F.col(f"_l_{n}") + F.col(f"_o_{n}")).alias(n) for n in names]
     )
 
 
