@@ -81,44 +81,60 @@ def balanced_rates(targets: DataFrame) -> DataFrame:
     return targets.withColumn("rate", rate)
 
 
-def mix_sources(docs: DataFrame) -> DataFrame:
-    """``doc_id, size, source_size, target, copies, taken`` for every row of ``docs`` (``doc_id, text, source``).
+def word_count() -> Column:
+    """Number of words of the column ``text``, 0 for null."""
+    return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
 
-    ``size`` counts the words of the whole text, ``taken`` is ``copies`` times that. Null and empty texts have no
-    words; a null source is a source of its own, last in order. Copies depend on ids and sizes alone, so a rerun
-    gives the same mix. An empty table gives an empty mix. Other columns are ignored.
-    """
-    spark = docs.sparkSession
+
+def copy_plan(sizes: DataFrame) -> DataFrame:
+    """``source, source_size, target, rate, order, last`` for ``sizes`` (``doc_id, source, size``): who gets an extra copy."""
+    spark = sizes.sparkSession
     folder = run_dir(spark, "mix")
-    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
-    sizes = store_table(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", words), f"{folder}/sizes")
     plan = store_table(balanced_rates(source_targets(sizes)), f"{folder}/rates")
 
     # The extra copy goes to the first slices of a source, up to the slice whose end is nearest to what is missing.
     tried = sizes.select("source", "size", "doc_id", F.explode(F.sequence(F.lit(1), F.lit(ORDERS))).alias("order"))
-    slices = tried.groupBy("source", "order", _slice(F.col("order")).alias("slice")).agg(F.sum("size").alias("size"))
+    slices = tried.groupBy("source", "order", _slice(F.col("order"), F.col("doc_id")).alias("slice")).agg(F.sum("size").alias("size"))
     upto = Window.partitionBy("source", "order").orderBy("slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     reached = slices.select("source", "order", F.col("slice").alias("last"), F.sum("size").over(upto).alias("reached"))
     none = plan.select("source", F.lit(1).alias("order"), F.lit(-1).cast("long").alias("last"), F.lit(0).cast("long").alias("reached"))
     ends = none.unionByName(reached).alias("e").join(plan.alias("p"), F.col("e.source").eqNullSafe(F.col("p.source")))
     missing = F.col("target") - F.floor("rate") * F.col("source_size")
-    cuts = store_table(
+    return store_table(
         ends.groupBy("p.source", "source_size", "target", "rate")
         .agg(F.min(F.struct(F.abs(F.col("reached") - missing).alias("off"), "order", "last")).alias("cut"))
         .select("source", "source_size", "target", "rate", "cut.order", "cut.last"),
-        f"{folder}/cuts",
+        f"{folder}/plan",
     )
-    extra = F.when((_slice(F.col("order")) <= F.col("last")) & (F.col("rate") < MOST_COPIES), 1).otherwise(0)
+
+
+def with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add ``source_size, target, copies, taken`` to rows that have ``doc_id, source, size``; other columns stay."""
+    added = ("source_size", "target", "copies", "taken")
+    kept = [F.col(f"d.`{c}`") for c in docs.columns if c not in added]
+    extra = F.when((_slice(F.col("p.order"), F.col("d.doc_id")) <= F.col("p.last")) & (F.col("p.rate") < MOST_COPIES), 1).otherwise(0)
+    copies = (F.floor("p.rate") + extra).cast("int")
     return (
-        sizes.alias("d")
-        .join(cuts.alias("c"), F.col("d.source").eqNullSafe(F.col("c.source")))
-        .select("doc_id", "size", "source_size", "target", (F.floor("rate") + extra).cast("int").alias("copies"))
-        .withColumn("taken", F.col("size") * F.col("copies"))
+        docs.alias("d")
+        .join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
+        .select(*kept, F.col("p.source_size"), F.col("p.target"), copies.alias("copies"), (F.col("d.size") * copies).alias("taken"))
     )
 
 
-def _slice(order: Column) -> Column:
-    return F.pmod(F.xxhash64(order, "doc_id"), F.lit(SLICES))
+def mix_sources(docs: DataFrame) -> DataFrame:
+    """``doc_id, size, source_size, target, copies, taken`` for every row of ``docs`` (``doc_id, text, source``).
+
+    ``size`` counts the words of the whole text, ``taken`` is ``copies`` times that. Null and empty texts have no
+    words; a null source is a source of its own, last in order. Copies depend on ids and sizes alone, so a rerun
+    gives the same mix. An empty table gives an empty mix. Other columns are ignored.
+    """
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", word_count().alias("size"))
+    sizes = store_table(rows, f"{run_dir(docs.sparkSession, 'mix')}/sizes")
+    return with_copies(sizes, copy_plan(sizes)).drop("source")
+
+
+def _slice(order: Column, doc_id: Column) -> Column:
+    return F.pmod(F.xxhash64(order, doc_id), F.lit(SLICES))
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,6 +139,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     )
 
 
+def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows of ``docs`` whose text is not toxic, with all their columns; null texts stay."""
+    shared = docs.sparkSession.sparkContext.broadcast((model.weights, model.intercept))
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = ToxicityModel(*shared.value)
+        for batch in batches:
+            for first, last, data, offsets in text_slices(batch.column("text")):
+                yield batch.slice(first, last - first).filter(pa.array(known.score(data, offsets) < THRESHOLD))
+
+    return docs.mapInArrow(clean, docs.schema)
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Train on about ``TRAIN_ROWS`` labelled documents (``labels``: ``doc_id, toxic``) outside the held-out part."""
     sample = training_texts(docs, labels, "toxic", MODULUS, LEFT_OUT, TRAIN_ROWS)

@@ -141,3 +141,14 @@ def byte_ngrams(data: np.ndarray, offsets: np.ndarray, sizes: tuple[int, ...], f
         done = size
         inside = left >= size
         yield owner[inside], mix(total[inside] + np.uint64(size))
+
+
+def word_strings(data: np.ndarray, words: Words, chosen: np.ndarray) -> pa.Array:
+    """The chosen words as strings, with A to Z in lower case."""
+    starts, lengths = words.starts[chosen], words.ends[chosen] - words.starts[chosen]
+    ends = np.cumsum(lengths)
+    total = int(ends[-1]) if len(ends) else 0
+    letters = data[np.arange(total) + np.repeat(starts - (ends - lengths), lengths)]
+    letters = np.where((letters >= 65) & (letters <= 90), letters + 32, letters).astype(np.uint8)
+    offsets = np.concatenate(([0], ends)).astype(np.int32)
+    return pa.StringArray.from_buffers(len(chosen), pa.py_buffer(offsets.tobytes()), pa.py_buffer(letters.tobytes()))
