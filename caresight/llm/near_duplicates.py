@@ -134,26 +134,29 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     involved = members.select(F.col("node").alias("doc_id")).distinct()
     sets = store_table(texts.join(involved, "doc_id", "left_semi").mapInArrow(_sets, "node long, items array<long>"), f"{folder}/sets")
 
-    links, components, turn = None, None, 0
-    left = members
+    # Every class starts as its own component; only pairs that would join two components are looked at.
+    left, links, components, turn = members.withColumn("component", F.col("node")), None, None, 0
     while True:
-        more = CENTRES if turn else 1
-        centres = smallest_members(left, "bucket", "node", more).select("bucket", F.col("node").alias("a"))
-        pairs = left.join(centres, "bucket").where(F.col("a") < F.col("node")).select("a", F.col("node").alias("b"))
-        if components is not None:
-            pairs = (
-                pairs.distinct()
-                .join(components.select(F.col("node").alias("a"), F.col("component").alias("ca")), "a", "left")
-                .join(components.select(F.col("node").alias("b"), F.col("component").alias("cb")), "b", "left")
-                .where(F.coalesce("ca", "a") != F.coalesce("cb", "b"))
-                .select("a", "b")
-            )
-        found = store_table(confirmed_links(pairs.distinct(), sets), f"{folder}/links-{turn}")
-        if turn and found.isEmpty():
+        centres = smallest_members(left, "bucket", "node", CENTRES if turn > 1 else 1).join(left, ["bucket", "node"])
+        pairs = (
+            left.alias("m")
+            .join(centres.alias("c"), "bucket")
+            .where((F.col("c.node") < F.col("m.node")) & (F.col("c.component") != F.col("m.component")))
+            .select(F.col("c.node").alias("a"), F.col("m.node").alias("b"))
+        )
+        # The first round tries one centre per class, which settles most of a large group at once.
+        tried = pairs.distinct() if turn else pairs.groupBy("b").agg(F.min("a").alias("a"))
+        found = store_table(confirmed_links(tried, sets), f"{folder}/links-{turn}")
+        if turn > 1 and found.isEmpty():
             break
         links = found if links is None else links.unionByName(found)
         components = store_table(connected_components(spark, links), f"{folder}/components-{turn}")
-        left = store_table(left.join(centres.withColumnRenamed("a", "node"), ["bucket", "node"], "left_anti"), f"{folder}/left-{turn}")
+        compared = left.select("bucket", "node")
+        if turn:
+            compared = compared.join(centres.select("bucket", "node"), ["bucket", "node"], "left_anti")
+        labelled = compared.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        split = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        left = store_table(labelled.join(split.select("bucket"), "bucket", "left_semi").select("bucket", "node", "component"), f"{folder}/left-{turn}")
         turn += 1
 
     grouped = signed.drop("buckets").join(classes.select(*same, "node"), same, "left")
