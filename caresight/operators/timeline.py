@@ -9,9 +9,10 @@ single "unidentified patient" id that collects a large share of all visits.
 
 Here the window is partitioned by ``(key, time bucket)`` instead. Each event
 row is copied into the neighbouring buckets that can see it (a halo of
-``ceil(horizon / width)`` buckets), so every bounded range frame is answered
-inside one partition, and a hot key spreads over as many tasks as its timeline
-has buckets. Unbounded questions (the next event at any distance, counts since
+``ceil(horizon / width)`` buckets), so every bounded range is answered inside
+one partition, and a hot key spreads over as many tasks as its timeline has
+buckets. Ranges are differences of running counts: frames only ever grow from
+the start of a partition, so the work is in proportion to the rows. Unbounded questions (the next event at any distance, counts since
 the beginning) combine the in-partition answer with a running aggregate over a
 small per-``(key, bucket)`` summary, whose size grows with the time span rather
 than with the number of rows.
@@ -57,49 +58,44 @@ def next_events(
     width = int(round((bucket_days or horizon_days) * MICROS_PER_DAY))
     halo = max(1, math.ceil(horizon / width))
 
+    # Two rows per query: one at its time, one at the horizon, both in the query's bucket.
     q = queries.select(
         "key",
         _bucket(F.col("qt"), width).alias("b"),
-        F.col("qt").alias("t"),
+        F.explode(F.array(F.lit(0), F.lit(horizon))).alias("ahead"),
+        "qt",
         "qid",
         "self_t",
         F.lit(None).cast("long").alias("et"),
-    )
+    ).withColumn("t", F.col("qt") + F.col("ahead"))
     # An event in bucket j is visible to queries in buckets j - halo .. j.
-    e = events.select(
-        "key",
-        _halo(F.col("et"), width, -halo, 0).alias("b"),
-        F.col("et").alias("t"),
-        F.lit(None).cast("long").alias("qid"),
-        F.lit(None).cast("long").alias("self_t"),
-        "et",
-    )
-    w = Window.partitionBy("key", "b").orderBy("t")
-    after = w.rangeBetween(1, Window.unboundedFollowing)
-    own_in_horizon = (F.col("self_t") > F.col("t")) & (F.col("self_t") <= F.col("t") + F.lit(horizon))
-    local = (
-        q.unionByName(e)
+    e = events.select("key", _halo(F.col("et"), width, -halo, 0).alias("b"), F.col("et").alias("t"), "et")
+    # Latest first, so that "after t" is a frame that only grows and costs the same at every row.
+    latest_first = Window.partitionBy("key", "b").orderBy(F.col("t").desc())
+    after = latest_first.rangeBetween(Window.unboundedPreceding, -1)
+    following = F.last("et", ignorenulls=True).over(latest_first.rowsBetween(Window.unboundedPreceding, -1))
+    seen = (
+        q.unionByName(e, allowMissingColumns=True)
+        .withColumn("event", F.when(F.col("et").isNotNull(), F.struct(F.col("et").alias("first"), following.alias("second"))))
         .select(
-            "key",
-            "b",
-            "qid",
-            "t",
-            "self_t",
-            F.count("et").over(w.rangeBetween(1, horizon)).alias("n_frame"),
-            F.first("et", ignorenulls=True).over(after).alias("first_t"),
-            F.nth_value("et", 2, ignoreNulls=True).over(after).alias("second_t"),
+            "key", "b", "qid", "qt", "self_t", "ahead",
+            F.count("et").over(after).alias("n_after"),
+            F.last("event", ignorenulls=True).over(after).alias("next"),
         )
         .where(F.col("qid").isNotNull())
+    )
+    now = F.col("ahead") == 0
+    own_in_horizon = (F.col("self_t") > F.col("qt")) & (F.col("self_t") <= F.col("qt") + F.lit(horizon))
+    own_first = (F.col("self_t") > F.col("qt")) & (F.col("next.first") == F.col("self_t"))
+    local = (
+        seen.groupBy("key", "b", "qid", "qt", "self_t")
+        .agg(F.sum(F.when(now, F.col("n_after")).otherwise(-F.col("n_after"))).alias("n"), F.max(F.when(now, F.col("next"))).alias("next"))
         .select(
             "key",
             "b",
             "qid",
-            (F.col("n_frame") - F.when(own_in_horizon, 1).otherwise(0)).alias("n_within"),
-            F.when(
-                (F.col("self_t") > F.col("t")) & (F.col("first_t") == F.col("self_t")), F.col("second_t")
-            )
-            .otherwise(F.col("first_t"))
-            .alias("local_next"),
+            (F.col("n") - F.when(own_in_horizon, 1).otherwise(0)).alias("n_within"),
+            F.when(own_first, F.col("next.second")).otherwise(F.col("next.first")).alias("local_next"),
         )
     )
 
@@ -114,7 +110,7 @@ def next_events(
             "b",
             "is_q",
             F.min("min_et")
-            .over(Window.partitionBy("key").orderBy("b").rangeBetween(halo + 1, Window.unboundedFollowing))
+            .over(Window.partitionBy("key").orderBy(F.col("b").desc()).rangeBetween(Window.unboundedPreceding, -(halo + 1)))
             .alias("far_next"),
         )
         .where("is_q")
@@ -147,33 +143,35 @@ def prior_events(
     halo = max(1, math.ceil(horizon / width))
 
     null_long = F.lit(None).cast("long")
+    queries = queries.withColumn("back", F.explode(F.array(F.lit(0), F.lit(horizon))))
+    # Two rows per query, both in its bucket: what lies before its time, less what lies before the horizon, is recent.
     q = queries.select(
-        "key", _bucket(F.col("qt"), width).alias("b"), F.col("qt").alias("t"), "qid",
+        "key", _bucket(F.col("qt"), width).alias("b"), (F.col("qt") - F.col("back")).alias("t"), "qid", "back",
         null_long.alias("et"), null_long.alias("mt"),
     )
     # An event in bucket j is visible to queries in buckets j .. j + halo.
     e = events.select(
-        "key", _halo(F.col("et"), width, 0, halo).alias("b"), F.col("et").alias("t"), null_long.alias("qid"),
-        "et", null_long.alias("mt"),
+        "key", _halo(F.col("et"), width, 0, halo).alias("b"), F.col("et").alias("t"),
+        null_long.alias("qid"), F.lit(None).cast("long").alias("back"), "et", null_long.alias("mt"),
     )
     m = marks.select(
-        "key", _halo(F.col("mt"), width, 0, halo).alias("b"), F.col("mt").alias("t"), null_long.alias("qid"),
-        null_long.alias("et"), "mt",
+        "key", _halo(F.col("mt"), width, 0, halo).alias("b"), F.col("mt").alias("t"),
+        null_long.alias("qid"), F.lit(None).cast("long").alias("back"), null_long.alias("et"), "mt",
     )
     w = Window.partitionBy("key", "b").orderBy("t")
     before = w.rangeBetween(Window.unboundedPreceding, -1)
+    now = F.col("back") == 0
     local = (
         q.unionByName(e)
         .unionByName(m)
-        .select(
-            "key",
-            "b",
-            "qid",
-            F.count("et").over(w.rangeBetween(-horizon, -1)).alias("n_recent"),
-            F.count("et").over(before).alias("n_local"),
-            F.max("mt").over(before).alias("local_mark"),
-        )
+        .select("key", "b", "qid", "back", F.count("et").over(before).alias("n"), F.max("mt").over(before).alias("mark"))
         .where(F.col("qid").isNotNull())
+        .groupBy("key", "b", "qid")
+        .agg(
+            F.sum(F.when(now, F.col("n")).otherwise(-F.col("n"))).alias("n_recent"),
+            F.sum(F.when(now, F.col("n"))).alias("n_local"),
+            F.max(F.when(now, F.col("mark"))).alias("local_mark"),
+        )
     )
 
     # Buckets older than the halo: running totals over the per-bucket summary.

@@ -11,7 +11,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caresight.functions.columns import MICROS_PER_DAY, MICROS_PER_HOUR, norm_code, norm_dx
+from caresight.functions.columns import MICROS_PER_DAY, MICROS_PER_HOUR, norm_code, norm_dx, parse_decimal
 from caresight.operators.similarity import similar_pairs, smallest_members
 from caresight.operators.timeline import running_max
 from caresight.plans.common import CURRENT_CTE, current, sql_year, table
@@ -158,7 +158,7 @@ QUANTILE_ACCURACY = 10_000
 def approx_lab_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 5th, 50th and 95th percentile of each test's numeric values (bounded-memory sketch)."""
     labs = latest_lab_results(table(spark, data_dir, "lab_results")).withColumn(
-        "value", lab_value()
+        "value", parse_decimal("value_text")
     ).where(F.col("value").isNotNull())
     return (
         labs.groupBy("test_code")

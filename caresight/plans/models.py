@@ -815,7 +815,7 @@ def _nearest(centres: list[list[float]]) -> Column:
     return best
 
 
-def patient_clusters(spark: SparkSession, data_dir: str, k: int = CLUSTERS, max_refine: int = 50) -> DataFrame:
+def patient_clusters(spark: SparkSession, data_dir: str, k: int = CLUSTERS) -> DataFrame:
     """k-means clusters of patients by utilisation (best of several seeded runs), refined to a fixed point.
 
     After the best run, Lloyd steps are repeated until no patient changes
@@ -831,7 +831,7 @@ def patient_clusters(spark: SparkSession, data_dir: str, k: int = CLUSTERS, max_
             best = (cost, model)
     centres = [list(map(float, c)) for c in best[1].clusterCenters()]
     assigned = profiles.withColumn("cluster", _nearest(centres))
-    for _ in range(max_refine):
+    while True:
         means = assigned.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in PROFILE]).collect()
         by_id = {r["cluster"]: [r[f] for f in PROFILE] for r in means}
         new_centres = [by_id.get(i, centres[i]) for i in range(k)]

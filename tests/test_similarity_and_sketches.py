@@ -72,8 +72,8 @@ def test_approximate_quantiles_are_real_values_near_their_rank(spark, sf_dir):
     got = {r.test_code: r for r in clinical.approx_lab_quantiles(spark, sf_dir).collect()}
     _, rows = duckdb_rows(
         "WITH l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY result_id ORDER BY reported_at DESC) rn FROM lab_results) WHERE rn = 1), "
-        "v AS (SELECT test_code, CASE WHEN regexp_full_match(trim(regexp_replace(trim(value_text), '^[<>]', '')), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
-        "THEN CAST(trim(regexp_replace(trim(value_text), '^[<>]', '')) AS DOUBLE) END AS v FROM l) "
+        "v AS (SELECT test_code, CASE WHEN regexp_full_match(trim(value_text), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
+        "THEN CAST(trim(value_text) AS DOUBLE) END AS v FROM l) "
         "SELECT test_code, list_sort(list(v)) FROM v WHERE v IS NOT NULL GROUP BY 1",
         sf_dir,
     )
