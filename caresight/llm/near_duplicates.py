@@ -7,11 +7,11 @@ that is random but equal for all documents ("optimal densification").
 Documents that agree on all rows of a band share a bucket.
 
 Documents with equal sets are one class from the start, so thousands of exact
-copies cost as much as one. In a bucket every class is compared with the
-bucket's smallest member only, a star instead of all pairs, and each pair is
+copies cost as much as one. Every class is first compared with one hub among
+those it shares a bucket with: a star instead of all pairs. Each pair is
 confirmed on the full sets. Classes of one bucket that this leaves in different
-components are compared with the next centres of the bucket, for as long as
-that finds new links.
+components are compared with further centres of the bucket, for as long as that
+finds new links.
 """
 
 from __future__ import annotations
@@ -129,35 +129,39 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
         f"{folder}/classes",
     )
     banded = classes.select("node", F.explode("buckets").alias("bucket"))
-    crowded = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
+    crowded = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = store_table(banded.join(crowded, "bucket"), f"{folder}/members")
     involved = members.select(F.col("node").alias("doc_id")).distinct()
     sets = store_table(texts.join(involved, "doc_id", "left_semi").mapInArrow(_sets, "node long, items array<long>"), f"{folder}/sets")
 
-    # Every class starts as its own component; only pairs that would join two components are looked at.
-    left, links, components, turn = members.withColumn("component", F.col("node")), None, None, 0
+    # First every class meets one hub: of all that share a bucket with it, the one that shares most. The text that
+    # others were copied from shares more buckets with them than they do with each other.
+    shared = members.groupBy("node").agg(F.sum("n").alias("shared"))
+    known = members.join(shared, "node")
+    hubs = known.groupBy("bucket").agg(F.max(F.struct("shared", "node")).alias("hub"))
+    met = known.join(hubs, "bucket").groupBy("node").agg(F.max("hub").alias("hub"))
+    first = met.select(F.col("hub.node").alias("a"), F.col("node").alias("b")).where("a != b")
+    links = store_table(confirmed_links(first, sets), f"{folder}/links-0")
+    left, turn = members.select("bucket", "node"), 0
     while True:
-        centres = smallest_members(left, "bucket", "node", CENTRES if turn > 1 else 1).join(left, ["bucket", "node"])
+        turn += 1
+        components = store_table(connected_components(spark, links), f"{folder}/components-{turn}")
+        # Only pairs that would join two components are looked at from here on.
+        labelled = left.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        split = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        left = store_table(labelled.join(split, "bucket", "left_semi"), f"{folder}/left-{turn}")
+        centres = smallest_members(left, "bucket", "node", 1 if turn == 1 else CENTRES).join(left, ["bucket", "node"])
         pairs = (
             left.alias("m")
             .join(centres.alias("c"), "bucket")
             .where((F.col("c.node") < F.col("m.node")) & (F.col("c.component") != F.col("m.component")))
             .select(F.col("c.node").alias("a"), F.col("m.node").alias("b"))
         )
-        # The first round tries one centre per class, which settles most of a large group at once.
-        tried = pairs.distinct() if turn else pairs.groupBy("b").agg(F.min("a").alias("a"))
-        found = store_table(confirmed_links(tried, sets), f"{folder}/links-{turn}")
+        found = store_table(confirmed_links(pairs.distinct(), sets), f"{folder}/links-{turn}")
         if turn > 1 and found.isEmpty():
             break
-        links = found if links is None else links.unionByName(found)
-        components = store_table(connected_components(spark, links), f"{folder}/components-{turn}")
-        compared = left.select("bucket", "node")
-        if turn:
-            compared = compared.join(centres.select("bucket", "node"), ["bucket", "node"], "left_anti")
-        labelled = compared.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        split = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        left = store_table(labelled.join(split.select("bucket"), "bucket", "left_semi").select("bucket", "node", "component"), f"{folder}/left-{turn}")
-        turn += 1
+        links = links.unionByName(found)
+        left = left.join(centres, ["bucket", "node"], "left_anti").select("bucket", "node")
 
     grouped = signed.drop("buckets").join(classes.select(*same, "node"), same, "left")
     return (
