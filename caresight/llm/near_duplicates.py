@@ -32,7 +32,7 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 #: A pair at similarity 0.75 misses all buckets with probability (1 - 0.75^6)^42, under 0.0003.
 BANDS, ROWS = 42, 6
-#: Further centres per bucket in each round after the first.
+#: Each round after the first compares with so many more centres per bucket.
 CENTRES = 8
 
 _BINS = BANDS * ROWS
@@ -142,17 +142,18 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     met = known.join(hubs, "bucket").groupBy("node").agg(F.max("hub").alias("hub"))
     first = met.select(F.col("hub.node").alias("a"), F.col("node").alias("b")).where("a != b")
     links = store_table(confirmed_links(first, sets), f"{folder}/links-0")
-    left, turn = members.select("bucket", "node"), 0
+    turn = 0
     while True:
         turn += 1
         components = store_table(connected_components(spark, links), f"{folder}/components-{turn}")
-        # Only pairs that would join two components are looked at from here on.
-        labelled = left.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        split = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        left = store_table(labelled.join(split, "bucket", "left_semi"), f"{folder}/left-{turn}")
-        centres = smallest_members(left, "bucket", "node", 1 if turn == 1 else CENTRES).join(left, ["bucket", "node"])
+        labelled = store_table(
+            members.join(components, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component")),
+            f"{folder}/labelled-{turn}",
+        )
+        centres = smallest_members(labelled, "bucket", "node", CENTRES * (turn - 1) or 1).join(labelled, ["bucket", "node"])
+        # Only pairs that would join two components are looked at.
         pairs = (
-            left.alias("m")
+            labelled.alias("m")
             .join(centres.alias("c"), "bucket")
             .where((F.col("c.node") < F.col("m.node")) & (F.col("c.component") != F.col("m.component")))
             .select(F.col("c.node").alias("a"), F.col("m.node").alias("b"))
@@ -161,7 +162,6 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
         if turn > 1 and found.isEmpty():
             break
         links = links.unionByName(found)
-        left = left.join(centres, ["bucket", "node"], "left_anti").select("bucket", "node")
 
     grouped = signed.drop("buckets").join(classes.select(*same, "node"), same, "left")
     return (
