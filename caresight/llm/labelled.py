@@ -6,6 +6,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Text looked at together in training, which runs beside the driver's own memory.
+TRAIN_SLICE_BYTES = 500_000
 _GRAIN = 1 << 30
 
 

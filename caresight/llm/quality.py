@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caresight.llm.labelled import held_out, training_texts
+from caresight.llm.labelled import TRAIN_SLICE_BYTES, held_out, training_texts
 from caresight.llm.words import byte_ngrams, split_words, text_slices
 from caresight.sources.readers import table_path
 
@@ -28,7 +28,7 @@ BUCKET_BITS = 18
 DIMENSION = 8
 EPOCHS = 12
 RATE = 0.5
-TRAIN_ROWS = 8_000
+TRAIN_ROWS = 6_000
 #: Held out from training: documents whose CRC-32 leaves this remainder.
 MODULUS, LEFT_OUT = 3, 1
 
@@ -63,7 +63,7 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 11) -> QualityModel:
     output = np.zeros((2, DIMENSION), dtype=np.float32)
     intercepts = np.zeros(2, dtype=np.float32)
     bags = []
-    for first, last, data, offsets in text_slices(texts):
+    for first, last, data, offsets in text_slices(texts, TRAIN_SLICE_BYTES):
         owner, bucket = (np.concatenate(x) for x in zip(*_tokens(data, offsets)))
         held, counts = np.unique(owner << BUCKET_BITS | bucket, return_counts=True)
         cuts = np.searchsorted(held, np.arange(last - first + 1) << BUCKET_BITS)

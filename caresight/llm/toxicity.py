@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caresight.llm.labelled import held_out, training_texts
+from caresight.llm.labelled import TRAIN_SLICE_BYTES, held_out, training_texts
 from caresight.llm.words import byte_ngrams, text_slices
 from caresight.sources.readers import table_path
 
@@ -25,7 +25,7 @@ SIZES = (4, 5, 6)
 BUCKET_BITS = 20
 #: Most n-grams that become features, and how many standard errors apart their shares in the two classes must be.
 FEATURES, STANDARD_ERRORS = 1024, 7.0
-TRAIN_ROWS = 8_000
+TRAIN_ROWS = 6_000
 THRESHOLD = 0.3
 #: Held out from training: documents whose CRC-32 leaves this remainder.
 MODULUS, LEFT_OUT = 4, 2
@@ -58,7 +58,7 @@ def _buckets(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray
 def _distinct(texts: pa.Array) -> Iterator[np.ndarray]:
     """Each text's distinct n-gram buckets."""
     last_seen = np.zeros(1 << BUCKET_BITS, dtype=np.int32)
-    for first, last, data, offsets in text_slices(texts):
+    for first, last, data, offsets in text_slices(texts, TRAIN_SLICE_BYTES):
         parts = [(np.searchsorted(owner, np.arange(last - first + 1)), bucket) for owner, bucket in _buckets(data, offsets)]
         for i in range(last - first):
             grams = np.concatenate([bucket[cuts[i] : cuts[i + 1]] for cuts, bucket in parts])
@@ -74,10 +74,8 @@ def train(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
     if toxic.all() or not toxic.any():
         return ToxicityModel(np.zeros(size), 500.0 if len(toxic) and toxic.all() else -500.0)
     counts = np.zeros((2, size))
-    held = []
-    for grams in _distinct(texts):
-        counts[int(toxic[len(held)]), grams] += 1
-        held.append(grams)
+    for row, grams in enumerate(_distinct(texts)):
+        counts[int(toxic[row]), grams] += 1
     both = np.bincount(toxic, minlength=2)
     share = (counts + 1) / (both[:, None] + 2)
     ratio = np.log(share[1] / share[0])
@@ -88,7 +86,8 @@ def train(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
     column = np.full(size, -1)
     column[features] = np.arange(len(features))
     x = np.zeros((len(toxic), len(features)), dtype=np.float32)
-    for row, grams in enumerate(held):
+    # A second look at the texts costs less memory than keeping all of their n-grams.
+    for row, grams in enumerate(_distinct(texts)):
         grams = grams[column[grams] >= 0]
         x[row, column[grams]] = ratio[grams]
     weights, intercept = _logistic(x, toxic.astype(np.float32))
