@@ -1,15 +1,10 @@
-"""Set similarity at scale: MinHash banding, bounded candidate groups, exact checks, components.
-
-Candidates come from MinHash bands: two sets agree on a band (``rows``
-min-hashes) with probability J^rows, so with ``bands`` bands a pair of
-Jaccard J meets at least once with probability 1 - (1 - J^rows)^bands.
-Every candidate is then checked with the exact Jaccard similarity, so no
-reported pair is ever below the threshold.
-
-A band bucket can be crowded (many sets sharing common items). Such a bucket
-is split by a band-specific hash into sub-buckets of about ``group_cap``
-members, and pairs are formed only inside a sub-bucket, so the work per
-group is bounded; a pair split apart in one band still meets in the others.
+"""Set similarity at scale: exact similarity joins, MinHash bands and connected components.
+
+Two sets can only be similar if they share enough items, so they must also
+share one of their rarest items. The similarity join therefore meets sets on
+the few rarest items of each and checks the pairs it finds on the full sets.
+It finds every pair, whatever the data, and frequent items bring nobody
+together but very small sets.
 """
 
 from __future__ import annotations
@@ -42,28 +37,29 @@ def band_signatures(sets: DataFrame, key: str, items: str, bands: int, rows: int
     return mins.select(key, F.posexplode(signature).alias("band", "bucket"))
 
 
-def candidate_pairs(sets: DataFrame, key: str, items: str, bands: int, rows: int, group_cap: int) -> DataFrame:
-    """Distinct candidate pairs ``a < b`` of set keys that share a band bucket (crowded buckets split)."""
-    banded = band_signatures(sets, key, items, bands, rows)
-    sizes = banded.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("size"))
-    parts = F.greatest(F.lit(1), F.ceil(F.col("size") / F.lit(group_cap)))
-    grouped = banded.join(sizes, ["band", "bucket"]).select(
-        key, "band", "bucket", F.pmod(F.xxhash64("band", key), parts).alias("sub")
+def similar_pairs(sets: DataFrame, key: str, items: str, threshold: float) -> DataFrame:
+    """All pairs ``a < b`` of set keys whose Jaccard similarity ``jaccard`` reaches ``threshold`` (above 0).
+
+    ``items`` holds distinct, non-null items, and ``key`` identifies a set. A set of n items shares at least
+    ``threshold * n`` of them with any similar set. With items in one order for all sets, rarest first, both sets
+    then have a common item among their first ``n - ceil(threshold * n) + 1``.
+    """
+    exploded = sets.select(F.col(key).alias("key"), F.size(items).alias("n"), F.explode(items).alias("item"))
+    rarity = exploded.groupBy("item").agg(F.count(F.lit(1)).alias("used"))
+    ordered = exploded.join(rarity, "item").groupBy("key", "n").agg(F.array_sort(F.collect_list(F.struct("used", "item"))).alias("items"))
+    # The small subtraction keeps rounding errors from shortening a prefix.
+    needed = F.ceil(F.col("n") * threshold - 1e-9)
+    prefix = F.slice("items", F.lit(1), (F.col("n") - needed + 1).cast("int"))
+    rare = ordered.select("key", "n", F.explode(prefix).alias("entry")).select("key", "n", "entry.item")
+    left = rare.select("item", F.col("key").alias("a"), F.col("n").alias("n_a"))
+    right = rare.select("item", F.col("key").alias("b"), F.col("n").alias("n_b"))
+    met = left.join(right, "item").where(
+        (F.col("a") < F.col("b")) & (F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * threshold - 1e-9)
     )
-    left = grouped.withColumnRenamed(key, "a")
-    right = grouped.withColumnRenamed(key, "b")
-    return left.join(right, ["band", "bucket", "sub"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
-
-
-def similar_pairs(
-    sets: DataFrame, key: str, items: str, threshold: float, bands: int, rows: int, group_cap: int
-) -> DataFrame:
-    """Candidate pairs ``a, b, jaccard`` whose exact Jaccard similarity reaches ``threshold``."""
-    cand = candidate_pairs(sets, key, items, bands, rows, group_cap)
-    left = sets.select(F.col(key).alias("a"), F.col(items).alias("ia"))
-    right = sets.select(F.col(key).alias("b"), F.col(items).alias("ib"))
-    scored = cand.join(left, "a").join(right, "b").select("a", "b", jaccard(F.col("ia"), F.col("ib")).alias("jaccard"))
-    return scored.where(F.col("jaccard") >= threshold)
+    full = sets.select(F.col(key).alias("a"), F.col(items).alias("items_a"))
+    other = sets.select(F.col(key).alias("b"), F.col(items).alias("items_b"))
+    both = met.select("a", "b").distinct().join(full, "a").join(other, "b")
+    return both.select("a", "b", jaccard(F.col("items_a"), F.col("items_b")).alias("jaccard")).where(F.col("jaccard") >= threshold)
 
 
 def smallest_members(members: DataFrame, group: str, member: str, k: int, salts: int = 64) -> DataFrame:

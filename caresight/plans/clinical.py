@@ -297,20 +297,15 @@ FROM p, n, c ca, c cb WHERE ca.code = p.antecedent AND cb.code = p.consequent AN
 
 SIMILAR_JACCARD = 0.5
 NEIGHBOURS = 5
-SIMILAR_BANDS = 24
-SIMILAR_ROWS = 2
-GROUP_CAP = 64
 
 
 def similar_patients(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
     """For each patient, up to ``k`` others whose diagnosis-code sets have Jaccard similarity of at least 0.5.
 
     Patients with identical code sets are one node (similarity 1 among them).
-    Distinct sets meet as MinHash candidates (24 bands of 2 rows find a pair
-    at 0.5 with probability above 0.999), are checked with the exact
-    Jaccard, and each set keeps its ``k + 1`` best partners (highest
-    similarity, then lowest patient id). A patient's neighbours are that list
-    without the patient. No step lists all pairs of a crowded group.
+    Distinct sets are joined exactly on their rarest codes, and each set keeps
+    its ``k + 1`` best partners (highest similarity, then lowest patient id).
+    A patient's neighbours are that list without the patient.
     """
     cur = current(spark, data_dir).where(F.col("patient_id").isNotNull()).select("encounter_id", "patient_id")
     codes = diagnosis_codes(spark, data_dir).join(cur, "encounter_id").select("patient_id", "code").distinct()
@@ -318,7 +313,7 @@ def similar_patients(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) ->
     sets = per_patient.groupBy("items").agg(F.min("patient_id").alias("set_id"))
     members = per_patient.join(sets, "items").select("set_id", "patient_id")
     firsts = smallest_members(members, "set_id", "patient_id", k + 1)
-    pairs = similar_pairs(sets, "set_id", "items", SIMILAR_JACCARD, SIMILAR_BANDS, SIMILAR_ROWS, GROUP_CAP)
+    pairs = similar_pairs(sets, "set_id", "items", SIMILAR_JACCARD)
     both_ways = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "jaccard"))
     offered = (
         both_ways.join(firsts.withColumnRenamed("set_id", "b"), "b")

@@ -35,7 +35,6 @@ from caresight.operators import evaluation as ev
 from caresight.operators import naive_bayes as nb
 from caresight.operators.charges import booked_amount, line_amount, lines_once
 from caresight.operators.encounters import history, readmission_labels
-from caresight.operators.lookup import join_lookup
 from caresight.plans.clinical import HIGH_RISK_CATEGORIES
 from caresight.plans.common import COHORT_CTE, CURRENT_CTE, TRAIN_HASH, current, table
 from caresight.plans.records import sql_norm_dx
@@ -448,10 +447,19 @@ def readmission_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return feats.join(labels, "encounter_id", "left").withColumn("is_train", is_train_col("patient_id"))
 
 
+LEAST_BINS = 64
+
+
+def tree_bins(rows: DataFrame, categories: list[str]) -> int:
+    """Bins per tree feature: enough to hold each value of the widest category, and one for values not seen in training."""
+    widths = rows.agg(*[F.count_distinct(c) for c in categories]).first()
+    return max(LEAST_BINS, max(widths) + 1)
+
+
 MODEL_CATEGORICAL = ["admission_type", "admission_source", "disposition", "sex", "payer", "dx_category"]
 
 
-def readmission_pipeline(seed: int = SEED, trees: int = 30, depth: int = 3) -> Pipeline:
+def readmission_pipeline(seed: int = SEED, trees: int = 30, depth: int = 3, bins: int = LEAST_BINS) -> Pipeline:
     """Feature stages and a gradient-boosted tree classifier, saved and loaded as one model.
 
     Thirty shallow trees score at least as well on held-out patients as deeper
@@ -464,7 +472,7 @@ def readmission_pipeline(seed: int = SEED, trees: int = 30, depth: int = 3) -> P
                 inputCols=MODEL_CATEGORICAL, outputCols=indexed, handleInvalid="keep", stringOrderType="alphabetAsc"
             ),
             VectorAssembler(inputCols=[*DISCHARGE_NUMERIC, *indexed], outputCol="features", handleInvalid="keep"),
-            GBTClassifier(labelCol="label", featuresCol="features", maxIter=trees, maxDepth=depth, seed=seed, maxBins=64),
+            GBTClassifier(labelCol="label", featuresCol="features", maxIter=trees, maxDepth=depth, seed=seed, maxBins=bins),
         ]
     )
 
@@ -472,7 +480,7 @@ def readmission_pipeline(seed: int = SEED, trees: int = 30, depth: int = 3) -> P
 def fit_readmission_model(train: DataFrame) -> PipelineModel:
     train = stable_order(train, "encounter_id").persist()
     try:
-        return readmission_pipeline().fit(train)
+        return readmission_pipeline(bins=tree_bins(train, MODEL_CATEGORICAL)).fit(train)
     finally:
         train.unpersist()
 
@@ -551,7 +559,7 @@ def readmission_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of the saved readmission model on held-out cohort encounters, written as a metrics table."""
     model = load_readmission_model(spark, data_dir)
     rows = readmission_rows(spark, data_dir)
-    held = rows.where(F.col("label").isNotNull() & ~F.col("is_train"))
+    held = stored_rows(spark, rows.where(F.col("label").isNotNull() & ~F.col("is_train")), "readmission_evaluate")
     metrics = readmission_metrics(score_readmission(model, held))
     path = f"{run_dir(spark, 'readmission_metrics')}/metrics"
     write_table(metrics, path)
@@ -586,7 +594,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     All variants are scored in one pass: held-out rows are copied once per
     input column with that column replaced, and AUC is computed per variant.
     """
-    rows = readmission_rows(spark, data_dir).where(F.col("label").isNotNull())
+    rows = stored_rows(spark, readmission_rows(spark, data_dir).where(F.col("label").isNotNull()), "feature_importance")
     train = rows.where("is_train")
     model = fit_readmission_model(train)
     means = train.agg(*[F.avg(c).alias(c) for c in DISCHARGE_NUMERIC]).first()
@@ -614,12 +622,13 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_tree_ensemble(spark: SparkSession, data_dir: str, kind: str = "gbt", trees: int = 30, depth: int = 3) -> DataFrame:
     """A seeded tree ensemble (boosted trees, or a random forest) on discharge features; held-out risks."""
     rows = stored_rows(spark, readmission_rows(spark, data_dir).where(F.col("label").isNotNull()), f"tree_ensemble_{kind}")
+    bins = tree_bins(rows.where("is_train"), MODEL_CATEGORICAL)
     if kind == "gbt":
-        pipeline = readmission_pipeline(trees=trees, depth=depth)
+        pipeline = readmission_pipeline(trees=trees, depth=depth, bins=bins)
     elif kind == "rf":
         base = readmission_pipeline()
         pipeline = Pipeline(
-            stages=[*base.getStages()[:2], RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=SEED, maxBins=64)]
+            stages=[*base.getStages()[:2], RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=SEED, maxBins=bins)]
         )
     else:
         raise ValueError(f"unknown ensemble kind {kind!r}")
@@ -674,13 +683,15 @@ def admission_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def regression_pipeline(numeric: list[str], categorical: list[str], label: str, loss: str, seed: int = SEED) -> Pipeline:
+def regression_pipeline(
+    numeric: list[str], categorical: list[str], label: str, loss: str, seed: int = SEED, bins: int = LEAST_BINS
+) -> Pipeline:
     indexed = [f"{c}_idx" for c in categorical]
     return Pipeline(
         stages=[
             StringIndexer(inputCols=categorical, outputCols=indexed, handleInvalid="keep", stringOrderType="alphabetAsc"),
             VectorAssembler(inputCols=[*numeric, *indexed], outputCol="features", handleInvalid="keep"),
-            GBTRegressor(labelCol=label, featuresCol="features", lossType=loss, maxIter=40, maxDepth=5, seed=seed, maxBins=64),
+            GBTRegressor(labelCol=label, featuresCol="features", lossType=loss, maxIter=40, maxDepth=5, seed=seed, maxBins=bins),
         ]
     )
 
@@ -705,7 +716,7 @@ def length_of_stay_model(spark: SparkSession, data_dir: str) -> DataFrame:
             VectorAssembler(inputCols=[*LOS_NUMERIC, *indexed], outputCol="features", handleInvalid="keep"),
             GBTRegressor(
                 labelCol="log_hours", featuresCol="features", maxIter=40, maxDepth=4, stepSize=0.1,
-                minInstancesPerNode=20, seed=SEED, maxBins=64,
+                minInstancesPerNode=20, seed=SEED, maxBins=tree_bins(rows.where("is_train"), LOS_CATEGORICAL),
             ),
         ]
     )
@@ -765,7 +776,7 @@ def cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = stored_rows(spark, rows, "cost_model")
     train = stable_order(rows.where("is_train"), "encounter_id").persist()
     try:
-        model = regression_pipeline(COST_NUMERIC, COST_CATEGORICAL, "net", "squared").fit(train)
+        model = regression_pipeline(COST_NUMERIC, COST_CATEGORICAL, "net", "squared", bins=tree_bins(train, COST_CATEGORICAL)).fit(train)
     finally:
         train.unpersist()
     scored = model.transform(rows.where(~F.col("is_train")))
@@ -860,7 +871,7 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     overall = train.agg(F.avg("y")).first()[0]
     # One row per admission type seen in training.
     by_type = train.groupBy("t").agg(F.avg("y").alias("type_mean"))
-    held = join_lookup(rows.where(~F.col("is_train")), by_type, "t", "left").select(
+    held = rows.where(~F.col("is_train")).join(by_type, "t", "left").select(
         "y", F.coalesce("type_mean", F.lit(overall)).alias("prediction")
     )
     return ev.regression_report(held, "y", "prediction")

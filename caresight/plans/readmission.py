@@ -27,7 +27,6 @@ from caresight.operators.encounters import (
     readmission_labels,
     standin_risk,
 )
-from caresight.operators.lookup import join_lookup
 from caresight.plans.common import (
     COHORT_CTE,
     CURRENT_CTE,
@@ -352,8 +351,7 @@ def facility_observed_expected(spark: SparkSession, data_dir: str) -> DataFrame:
         "t", F.coalesce(norm_text("admission_type"), F.lit("none"))
     )
     rates = labels.groupBy("t").agg(F.avg("label").alias("r_t"))
-    # One row per admission type: broadcast when the type vocabulary is small, as it normally is.
-    per_enc = join_lookup(labels, rates, "t")
+    per_enc = labels.join(rates, "t")
     return per_enc.groupBy("facility_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("label").cast("long").alias("observed"),

@@ -142,14 +142,20 @@ def apply_visit_extract(spark: SparkSession, extract: DataFrame, table_root: str
     """Quarantine the extract's bad rows and merge the rest into the visits table.
 
     Within the table, a newer ``updated_at`` wins for each encounter. The merge
-    depends only on which rows were ever applied, so reapplying an extract
-    (for example after a restart) changes nothing.
+    depends only on which rows were ever applied, and the quarantine counts one
+    commit per ``tag``, so reapplying an extract (for example after a restart)
+    changes neither. :func:`read_quarantine` reads the quarantined rows.
     """
     good, bad = validate_visits(extract)
-    write_table(bad, f"{quarantine_root.rstrip('/')}/{tag}", mode="append")
+    tables.commit_snapshot(spark, quarantine_root, bad, tag)
     tables.upsert_latest(spark, table_root, standard_visits(good), "encounter_id", "updated_at", tag)
 
 
+def read_quarantine(spark: SparkSession, quarantine_root: str) -> DataFrame | None:
+    """The rows held back from all extracts, or None before the first extract."""
+    return tables.read_once_per_tag(spark, quarantine_root)
+
+
 def ingest_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the visit extract, quarantine bad rows and merge the rest into a fresh visits table."""
     root = run_dir(spark, "visits")

@@ -132,3 +132,9 @@ def read_appended(spark: SparkSession, root: str, schema=None) -> DataFrame | No
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(*[s.path for s in snaps])
+
+
+def read_once_per_tag(spark: SparkSession, root: str) -> DataFrame | None:
+    """Union of one committed snapshot per tag: the newest, if an input batch was applied again."""
+    newest = {s.tag: s.path for s in committed_snapshots(spark, root)}
+    return spark.read.parquet(*newest.values()) if newest else None

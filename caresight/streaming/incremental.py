@@ -85,7 +85,8 @@ def apply_extract_days(
         touched = landed.where(F.col("_day").between(F.lit(lo), F.lit(hi))).select("encounter_id").distinct()
         known = landed.where(F.col("_day") <= F.lit(hi)).join(touched, "encounter_id", "left_semi").drop("_day")
         current = latest_by_key(known, "encounter_id", "updated_at")
-        rows = encounter_features(current, patients, diagnoses, lines, labs).withColumn("batch_day", F.lit(hi))
+        own = [child.join(touched, "encounter_id", "left_semi") for child in (diagnoses, lines, labs)]
+        rows = encounter_features(current, patients, *own).withColumn("batch_day", F.lit(hi))
         tables.commit_snapshot(spark, f"{root}/changes", rows, _tag(hi))
     return days
 

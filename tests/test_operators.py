@@ -1,38 +1,47 @@
 """Building blocks checked on small hand-made rows, including nulls and repeated keys."""
 
-from pyspark.sql import functions as F
-
-from caresight.operators.lookup import join_lookup
-
-
-def rows_of(df):
-    return sorted(df.collect(), key=repr)
+import itertools
+import math
+import random
 
+import pytest
+from pyspark.sql import functions as F
 
-def test_lookup_join_same_rows_whether_broadcast_or_shuffled(spark):
-    big = spark.createDataFrame(
-        [(1, "emergency"), (2, "emergency"), (3, "elective"), (4, None), (5, "urgent"), (5, "urgent"), (6, "newborn")],
-        "id long, t string",
-    )
-    lookup = spark.createDataFrame(
-        [("emergency", 0.2), ("elective", 0.1), ("urgent", 0.3), (None, 0.9), ("trauma", 0.5)], "t string, r double"
+from caresight.operators import naive_bayes
+from caresight.operators.similarity import similar_pairs
+from caresight.plans import models
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.7])
+def test_similarity_join_finds_every_pair_among_crowded_sets(spark, threshold):
+    rng = random.Random(5)
+    # Few, unevenly used items, so that most sets share some.
+    sets = {i: frozenset(min(rng.randrange(30), rng.randrange(30)) for _ in range(rng.randrange(1, 9))) for i in range(600)}
+    rows = spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()], "k long, items array<int>")
+    got = {(r.a, r.b): r.jaccard for r in similar_pairs(rows, "k", "items", threshold).collect()}
+    exact = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in itertools.combinations(sets, 2)}
+    assert got == pytest.approx({pair: j for pair, j in exact.items() if j >= threshold})
+
+
+def test_naive_bayes_scores_known_and_unknown_slots(spark):
+    train = spark.createDataFrame([(0, ["a", "b"]), (0, ["a", "c"]), (1, ["b", "c"])], "label int, slots array<string>")
+    rows = spark.createDataFrame([(1, ["a", "b"]), (2, ["new"]), (3, []), (4, None)], "id long, slots array<string>")
+    got = {r.id: r.risk for r in naive_bayes.score(rows, naive_bayes.fit(train), "id").collect()}
+    # Four slots under label 0, two under label 1, three distinct, smoothing 1.
+    no, yes = 2 / 3 * (3 / 7) * (2 / 7), 1 / 3 * (1 / 5) * (2 / 5)
+    assert got == pytest.approx({1: yes / (no + yes), 2: 1 / 3, 3: 1 / 3, 4: 1 / 3})
+
+
+def test_trees_fit_and_score_with_hundreds_of_payers(spark):
+    ids = spark.range(1200)
+    rows = ids.select(
+        *[(F.col("id") % (7 + i)).cast("double").alias(c) for i, c in enumerate(models.DISCHARGE_NUMERIC)],
+        *[F.lit("x").alias(c) for c in models.MODEL_CATEGORICAL if c != "payer"],
+        F.concat(F.lit("payer "), F.col("id") % 200).alias("payer"),
+        (F.col("id") % 2).cast("int").alias("label"),
+        F.col("id").alias("encounter_id"),
     )
-    expected_inner = rows_of(big.join(lookup, "t"))
-    expected_left = rows_of(big.join(lookup, "t", "left"))
-    for limit in (100, 2):
-        inner = join_lookup(big, lookup, "t", max_rows=limit)
-        left = join_lookup(big, lookup, "t", "left", max_rows=limit)
-        assert rows_of(inner) == expected_inner
-        assert rows_of(left) == expected_left
-    # A null key matches nothing; the repeated big-side key keeps both rows.
-    assert len(expected_inner) == 5
-    assert len(expected_left) == 7
-
-
-def test_lookup_join_broadcasts_only_under_the_limit(spark):
-    big = spark.range(1000).select(F.col("id"), (F.col("id") % 7).alias("k"))
-    lookup = spark.range(7).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
-    small_plan = join_lookup(big, lookup, "k", max_rows=10)._jdf.queryExecution().optimizedPlan().toString()
-    large_plan = join_lookup(big, lookup, "k", max_rows=3)._jdf.queryExecution().optimizedPlan().toString()
-    assert "broadcast" in small_plan.lower()
-    assert "broadcast" not in large_plan.lower()
+    model = models.fit_readmission_model(rows)
+    unseen = rows.limit(5).withColumn("payer", F.lit("a payer not seen in training"))
+    risks = [r.risk for r in models.score_readmission(model, rows.unionByName(unseen)).collect()]
+    assert len(risks) == 1205 and all(0 <= r <= 1 and not math.isnan(r) for r in risks)

@@ -79,6 +79,39 @@ def test_visit_merge_is_idempotent_and_order_free(spark, odd_dir):
     assert one.count() == records.ingest_visits(spark, odd_dir).count()
 
 
+def test_quarantine_counts_a_repeated_extract_once(spark, odd_dir):
+    extract, root = table(spark, odd_dir, "visits"), fresh_dir()
+    _, bad = records.validate_visits(extract)
+    for _ in range(2):
+        records.apply_visit_extract(spark, extract, f"{root}/table", f"{root}/q", "monday")
+    assert 0 < records.read_quarantine(spark, f"{root}/q").count() == bad.count()
+
+
+def test_sender_bursts_wait_for_the_hour_to_end_and_take_corrections(spark):
+    landing, root = os.path.join(fresh_dir(), "landing"), fresh_dir()
+    hour = [dt.datetime(2024, 3, 1, h) for h in range(3)]
+
+    def arrive(name, times):
+        # Made-up messages of one sender.
+        path = os.path.join(fresh_dir(), name)
+        rows = [(i, " Ward@x ", t) for i, t in enumerate(times)]
+        spark.createDataFrame(rows, "message_id long, sender string, received_at timestamp").coalesce(1).write.parquet(path)
+        move_files([path], landing)
+        jobs.run_to_end(jobs.start_sender_bursts(spark, landing, root, max_files=1))
+
+    def reported(ended):
+        return {r.window_start: r.n_messages for r in jobs.read_sender_bursts(spark, root, ended=ended).collect()}
+
+    arrive("a", [hour[0]] * 6)
+    assert reported(ended=False) == {} and reported(ended=True) == {hour[0]: 6}
+    arrive("b", [hour[1]] * 4)
+    assert reported(ended=False) == {hour[0]: 6} == reported(ended=True)
+    arrive("c", [hour[0], hour[2]])
+    assert reported(ended=False) == {hour[0]: 7}
+    arrive("d", [hour[1]])
+    assert reported(ended=False) == {hour[0]: 7, hour[1]: 5} == reported(ended=True)
+
+
 def test_charge_lines_load_once(spark, odd_dir):
     root = f"{fresh_dir()}/table"
     lines = table(spark, odd_dir, "charge_lines")
