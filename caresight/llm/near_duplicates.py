@@ -10,8 +10,9 @@ Documents with equal sets are one class from the start, so thousands of exact
 copies cost as much as one. Every class is first compared with one hub among
 those it shares a bucket with: a star instead of all pairs. Each pair is
 confirmed on the full sets. Classes of one bucket that this leaves in different
-components are compared with further centres of the bucket, for as long as that
-finds new links.
+components are compared with the bucket's smallest member, and those that still
+are in different ones are joined exactly on their rarest shingles. So every two
+documents that share a bucket end up in one component or have been compared.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caresight.llm.words import mix, shingles, split_words, text_slices
-from caresight.operators.similarity import connected_components, smallest_members
+from caresight.operators.similarity import connected_components, similar_across
 from caresight.sources.readers import table_path
 from caresight.sources.sinks import run_dir, store_table
 
@@ -32,8 +33,6 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 #: A pair at similarity 0.75 misses all buckets with probability (1 - 0.75^6)^42, under 0.0003.
 BANDS, ROWS = 42, 6
-#: Further centres per bucket in each round after the first.
-CENTRES = 8
 
 _BINS = BANDS * ROWS
 _EMPTY = np.uint64(2**64 - 1)
@@ -142,26 +141,23 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     met = known.join(hubs, "bucket").groupBy("node").agg(F.max("hub").alias("hub"))
     first = met.select(F.col("hub.node").alias("a"), F.col("node").alias("b")).where("a != b")
     links = store_table(confirmed_links(first, sets), f"{folder}/links-0")
-    left, turn = members.select("bucket", "node"), 0
-    while True:
-        turn += 1
-        components = store_table(connected_components(spark, links), f"{folder}/components-{turn}")
-        # Only pairs that would join two components are looked at from here on.
-        labelled = left.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        split = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        left = store_table(labelled.join(split, "bucket", "left_semi"), f"{folder}/left-{turn}")
-        centres = smallest_members(left, "bucket", "node", 1 if turn == 1 else CENTRES).join(left, ["bucket", "node"])
-        pairs = (
-            left.alias("m")
-            .join(centres.alias("c"), "bucket")
-            .where((F.col("c.node") < F.col("m.node")) & (F.col("c.component") != F.col("m.component")))
-            .select(F.col("c.node").alias("a"), F.col("m.node").alias("b"))
+
+    def labelled(components: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """All members with their component, and the buckets that hold several components, with their smallest member."""
+        known = members.select("bucket", "node").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        found = known.groupBy("bucket").agg(
+            F.min("component").alias("low"), F.max("component").alias("high"), F.min(F.struct("node", "component")).alias("centre")
         )
-        found = store_table(confirmed_links(pairs.distinct(), sets), f"{folder}/links-{turn}")
-        if turn > 1 and found.isEmpty():
-            break
-        links = links.unionByName(found)
-        left = left.join(centres, ["bucket", "node"], "left_anti").select("bucket", "node")
+        return known, found.where("low < high").select("bucket", "centre")
+
+    known, split = labelled(store_table(connected_components(spark, links), f"{folder}/components-0"))
+    second = known.join(split, "bucket").where("component != centre.component").select(F.col("centre.node").alias("a"), F.col("node").alias("b"))
+    links = links.unionByName(store_table(confirmed_links(second.distinct(), sets), f"{folder}/links-1"))
+    known, split = labelled(store_table(connected_components(spark, links), f"{folder}/components-1"))
+    apart = store_table(known.join(split, "bucket", "left_semi").select("node", "component").distinct(), f"{folder}/apart")
+    last = similar_across(sets.join(apart, "node"), "node", "items", "component", PERCENT / 100)
+    links = links.unionByName(store_table(last, f"{folder}/links-2"))
+    components = store_table(connected_components(spark, links), f"{folder}/components-2")
 
     grouped = signed.drop("buckets").join(classes.select(*same, "node"), same, "left")
     return (

@@ -62,6 +62,51 @@ def similar_pairs(sets: DataFrame, key: str, items: str, threshold: float) -> Da
     return both.select("a", "b", jaccard(F.col("items_a"), F.col("items_b")).alias("jaccard")).where(F.col("jaccard") >= threshold)
 
 
+def similar_across(sets: DataFrame, key: str, items: str, group: str, threshold: float) -> DataFrame:
+    """All pairs ``a, b`` of keys from different groups whose sets reach the Jaccard similarity ``threshold``.
+
+    As in ``similar_pairs``, sets meet on their rarest items. The smaller set of a pair needs an even shorter prefix,
+    since the overlap must reach ``2 * threshold / (1 + threshold)`` of its size: members of a large family that stay
+    just below the threshold then hardly meet. Sets first look for other groups that use an item, then for the members
+    of those, so a large group is never joined with itself.
+    """
+    whole = sets.select(F.col(key).alias("key"), F.col(group).alias("group"), F.col(items).alias("items"))
+    exploded = whole.select("key", "group", F.size("items").alias("n"), F.explode("items").alias("item"))
+    rarity = exploded.groupBy("item").agg(F.count(F.lit(1)).alias("used"), (F.min("group") < F.max("group")).alias("mixed"))
+    ordered = exploded.join(rarity, "item").groupBy("key", "group", "n").agg(
+        F.array_sort(F.collect_list(F.struct("used", "item", "mixed"))).alias("entries")
+    )
+    share = 2 * threshold / (1 + threshold)
+    prefix = F.slice("entries", F.lit(1), (F.col("n") - F.ceil(F.col("n") * threshold - 1e-9) + 1).cast("int"))
+    # ``rest`` counts the items from this one on: no pair whose first common item this is can share more.
+    rare = (
+        ordered.select("key", "group", "n", F.posexplode(prefix).alias("place", "entry"))
+        .where("entry.mixed")
+        .select("key", "group", "n", "entry.item", (F.col("n") - F.col("place")).alias("rest"))
+    )
+    small = rare.where(F.col("rest") >= F.col("n") * share - 1e-9).select(
+        "item", F.col("key").alias("a"), F.col("group").alias("group_a"), F.col("n").alias("n_a"), F.col("rest").alias("rest_a")
+    )
+    users = rare.groupBy("item", "group").agg(F.max("n").alias("largest"), F.min("n").alias("smallest"), F.max("rest").alias("most"))
+    towards = small.join(users, "item").where(
+        (F.col("group") != F.col("group_a"))
+        & (F.col("largest") >= F.col("n_a"))
+        & (F.col("n_a") >= F.col("smallest") * threshold - 1e-9)
+        & (F.col("most") >= F.col("n_a") * share - 1e-9)
+    )
+    met = towards.join(rare.withColumnRenamed("key", "b"), ["item", "group"]).where(
+        ((F.col("n_a") < F.col("n")) | ((F.col("n_a") == F.col("n")) & (F.col("a") < F.col("b"))))
+        & (F.least("rest_a", "rest") >= (F.col("n_a") + F.col("n")) * (share / 2) - 1e-9)
+    )
+    both = (
+        met.select("a", "b")
+        .distinct()
+        .join(whole.select(F.col("key").alias("a"), F.col("items").alias("items_a")), "a")
+        .join(whole.select(F.col("key").alias("b"), F.col("items").alias("items_b")), "b")
+    )
+    return both.where(jaccard(F.col("items_a"), F.col("items_b")) >= threshold).select("a", "b")
+
+
 def smallest_members(members: DataFrame, group: str, member: str, k: int, salts: int = 64) -> DataFrame:
     """The ``k`` smallest members per group (``group, member``), in two salted rounds.
 

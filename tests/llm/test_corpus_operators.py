@@ -61,6 +61,16 @@ def test_near_duplicates_match_brute_force(spark, prose):
     assert [found[i]["n_shingles"] for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_near_duplicates_inside_a_large_family_are_found(spark, prose):
+    """Documents of one template are just too different from each other, but for some pairs late in the family."""
+    template, texts = prose(900, 335), []
+    for i in range(120):
+        pair = prose(1000 + i // 2, 12) if i >= 80 else prose(2000 + i, 12)
+        texts.append(f"{template} {pair} {prose(3000 + i, 53)}")
+    found = by_id(near_duplicates.near_duplicates(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [found[i]["component_id"] for i in range(120)] == [i - i % 2 if i >= 80 else i for i in range(120)]
+
+
 def test_near_duplicates_on_odd_rows(spark, odd_docs):
     found = by_id(near_duplicates.near_duplicates(spark, odd_docs))
     assert {i: r["component_id"] for i, r in found.items()} == {1: 1, 2: 1, 3: 3, 4: 4, 5: 5, 6: 6, 7: 7, 8: 8, 9: 8, 10: 10}
