@@ -90,6 +90,39 @@ def test_repeated_lines_go_but_one(spark, prose):
     assert found[4]["text"] is None and found[5]["dropped_lines"] == 0
 
 
+def test_nearly_equal_lines_match_brute_force(spark, prose):
+    """Made-up lines of 10 to 100 words with changed words, orders that differ in a number, and table rows full of bars."""
+    rng, lines = random.Random(4), []
+    for i in range(60):
+        words = prose(4000 + i, rng.randint(10, 100)).split()
+        edited = list(words)
+        for place in rng.sample(range(len(words)), len(words) // 10 + i % 2):
+            edited[place] = f"changed{place}"
+        lines += [" ".join(words), " ".join(edited)]
+    lines += [f"order {i} was sent on monday" for i in range(300)]
+    lines += ["| " * 8 + prose(5000 + i // 2, 4) + (" |" if i % 2 else " x") for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    dropped = {r["doc_id"] for r in line_dedup.repeated_lines(spark, docs).collect()}
+
+    def edits(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    split = [line.split() for line in lines]
+    group = list(range(len(lines)))
+    for i, a in enumerate(split):
+        for j, b in enumerate(split[:i]):
+            most = max(len(a), len(b)) // 10
+            if group[i] != group[j] and abs(len(a) - len(b)) <= most and (a == b or most and edits(a, b) <= most):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert dropped == {i for i, g in enumerate(group) if g != i}
+
+
 def test_repeated_lines_on_odd_rows(spark, odd_docs):
     cleaned = line_dedup.drop_repeated_lines(spark, odd_docs)
     assert cleaned.columns == [*odd_docs.columns, "dropped_lines"]
