@@ -101,6 +101,7 @@ def test_nearly_equal_lines_match_brute_force(spark, prose):
         lines += [" ".join(words), " ".join(edited)]
     lines += [f"order {i} was sent on monday" for i in range(300)]
     lines += ["| " * 8 + prose(5000 + i // 2, 4) + (" |" if i % 2 else " x") for i in range(40)]
+    lines += ["一行没有空格的文字也会重复出现"] * 2
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
     dropped = {r["doc_id"] for r in line_dedup.repeated_lines(spark, docs).collect()}
 
