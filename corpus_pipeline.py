@@ -32,8 +32,9 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    return docs.join(near_duplicates(spark, docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """Keep the document with the smallest id of each group of near-duplicates, and all documents without an id."""
+    kept = docs.join(near_duplicates(spark, docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    return kept.unionByName(docs.where("doc_id is null"))
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

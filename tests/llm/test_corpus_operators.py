@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from caresight.llm import (
     decontamination,
     line_dedup,
@@ -61,6 +62,13 @@ def test_near_duplicates_match_brute_force(spark, prose):
     assert [found[i]["n_shingles"] for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_documents_without_an_id_pass_the_near_duplicate_stage(spark, prose):
+    rows = [(1, prose(1, 40)), (2, prose(1, 40)), (None, prose(1, 40)), (None, prose(2, 40))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.remove_near_duplicates(spark, docs, "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == sorted([(0, prose(1, 40)), (0, prose(2, 40)), (1, prose(1, 40))])
+
+
 def test_near_duplicates_inside_a_large_family_are_found(spark, prose):
     """Documents of one template are just too different from each other, but for some pairs late in the family."""
     template, texts = prose(900, 335), []
