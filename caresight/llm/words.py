@@ -25,6 +25,7 @@ _BYTE[65:91] = _BYTE[97:123]
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BYTE[_SPACE] = 0
+_CASED_BYTE = _BYTE.copy()
 _BASE = 0x9E3779B97F4A7C15
 _STEP = _rng.integers(1, 2**64, size=4096, dtype=np.uint64) | np.uint64(1)
 
@@ -38,6 +39,9 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+_CASED_BYTE[65:91] = mix(_BYTE[65:91]) | np.uint64(1)
+
+
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """``first, last, data, offsets`` of consecutive texts that hold about ``slice_bytes`` together.
 
@@ -76,8 +80,8 @@ class Words:
         return np.repeat(np.arange(len(self.offsets) - 1), self.counts)
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Words of texts given as UTF-8 bytes and text boundaries."""
+def split_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True) -> Words:
+    """Words of texts given as UTF-8 bytes and text boundaries; A to Z count as a to z if ``fold_case``."""
     n = len(data)
     if n == 0:
         none = np.zeros(0, dtype=np.int64)
@@ -98,7 +102,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     longest = int((ends - starts).max())
     powers = np.cumprod(np.full(longest, _BASE, dtype=np.uint64))
     np.minimum(place, longest - 1, out=place)
-    values = _BYTE[data] * powers[place]
+    values = (_BYTE if fold_case else _CASED_BYTE)[data] * powers[place]
     hashes = mix(np.add.reduceat(values, starts))
     return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
 
@@ -143,6 +147,25 @@ def byte_ngrams(data: np.ndarray, offsets: np.ndarray, sizes: tuple[int, ...], f
         yield owner[inside], mix(total[inside] + np.uint64(size))
 
 
+def join_words(data: np.ndarray, words: Words, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``letters, offsets, starts``: each text's ``kept`` words (one flag per word) with one space between them.
+
+    ``offsets`` are the text boundaries in ``letters``, ``starts`` the places of the kept words.
+    """
+    at = np.flatnonzero(kept)
+    owner = words.owner()[at]
+    more = np.append(owner[1:] == owner[:-1], False)[: len(at)]
+    spaced = data.copy()
+    spaced[words.ends[at[more]]] = 32
+    change = np.zeros(len(data) + 2, dtype=np.int8)
+    change[words.starts[at]] += 1
+    change[words.ends[at] + more] -= 1
+    letters = spaced[np.cumsum(change[: len(data)], dtype=np.int8).astype(bool)]
+    sizes = words.ends[at] - words.starts[at] + more
+    per_text = np.bincount(owner, weights=sizes, minlength=len(words.offsets) - 1).astype(np.int64)
+    return letters, np.concatenate(([0], np.cumsum(per_text))), np.cumsum(sizes) - sizes
+
+
 def word_strings(data: np.ndarray, words: Words, chosen: np.ndarray) -> pa.Array:
     """The chosen words as strings, with A to Z in lower case."""
     starts, lengths = words.starts[chosen], words.ends[chosen] - words.starts[chosen]
