@@ -105,14 +105,17 @@ def _masks(masks: list[int]) -> Column:
 
 
 def middle_variants() -> Column:
-    """``part, variant`` of all variants of ``print`` with one part left out and at most one other bit changed."""
+    """All variants of ``print`` with one part left out and at most one other bit changed, as an array.
 
-    def without(number: int, low: int, high: int) -> Column:
+    The lowest bit of the part that is left out is set, which tells the parts apart.
+    """
+
+    def without(low: int, high: int) -> Column:
         bits = [b for b in range(BITS) if not low <= b < high]
-        seen = F.col("print").bitwiseAND(F.lit(_signed(sum(1 << b for b in bits))))
-        return F.transform(_masks(_changes(bits, 1)), lambda m: F.struct(F.lit(number).alias("part"), seen.bitwiseXOR(m).alias("variant")))
+        seen = F.col("print").bitwiseAND(F.lit(_signed(sum(1 << b for b in bits)))).bitwiseOR(F.lit(_signed(1 << low)))
+        return F.transform(_masks(_changes(bits, 1)), lambda m: seen.bitwiseXOR(m))
 
-    return F.concat(*[without(number, *part) for number, part in enumerate(PARTS)])
+    return F.concat(*[without(*part) for part in PARTS])
 
 
 def close(a: str, b: str) -> Column:
@@ -140,24 +143,17 @@ def close_fingerprints(spark: SparkSession, prints: DataFrame, folder: str) -> D
 
     A component holds all fingerprints that links of at most three differing bits lead to; it is named by its smallest one.
     """
-    variants = prints.select("print", F.explode(middle_variants()).alias("v")).select("print", "v.part", "v.variant")
-    met = store_table(
-        variants.groupBy("part", "variant")
-        .agg(F.min("print").alias("a"), F.max("print").alias("b"), F.count(F.lit(1)).alias("n"))
-        .where("n > 1"),
-        f"{folder}/met",
-    )
-    links = store_table(met.where(close("a", "b")).select("a", "b").distinct(), f"{folder}/pairs")
-    crowded = met.where("n > 2").select("part", "variant", "a")
-    if crowded.isEmpty():
-        return connected_components(spark, links)
-    members = store_table(variants.join(crowded, ["part", "variant"]), f"{folder}/members")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Few bytes of fingerprints make many variants, so they are dealt out before and after.
+    variants = prints.repartition(partitions).select("print", F.explode(middle_variants()).alias("variant")).repartition("variant")
+    shared = variants.groupBy("variant").agg(F.min("print").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    members = store_table(variants.join(shared.hint("shuffle_hash"), "variant"), f"{folder}/members")
     star = members.where("print != a").select("a", F.col("print").alias("b")).distinct().where(close("a", "b"))
-    links = links.unionByName(store_table(star, f"{folder}/star"))
+    links = store_table(star, f"{folder}/star")
     components = connected_components(spark, links)
     known = members.join(components.withColumnRenamed("node", "print"), "print", "left").withColumn("component", F.coalesce("component", "print"))
-    mixed = known.groupBy("part", "variant").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = store_table(known.join(mixed, ["part", "variant"], "left_semi").select("print").distinct(), f"{folder}/apart")
+    mixed = known.groupBy("variant").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    apart = store_table(known.join(mixed, "variant", "left_semi").select("print").distinct(), f"{folder}/apart")
     if apart.isEmpty():
         return components
     return connected_components(spark, links.unionByName(store_table(_full_balls(apart, folder), f"{folder}/rest")))
