@@ -459,28 +459,35 @@ def tree_bins(rows: DataFrame, categories: list[str]) -> int:
 MODEL_CATEGORICAL = ["admission_type", "admission_source", "disposition", "sex", "payer", "dx_category"]
 
 
-def readmission_pipeline(seed: int = SEED, trees: int = 30, depth: int = 3, bins: int = LEAST_BINS) -> Pipeline:
+def readmission_pipeline(
+    seed: int = SEED,
+    trees: int = 30,
+    depth: int = 3,
+    bins: int = LEAST_BINS,
+    numeric: list[str] = DISCHARGE_NUMERIC,
+    categorical: list[str] = MODEL_CATEGORICAL,
+) -> Pipeline:
     """Feature stages and a gradient-boosted tree classifier, saved and loaded as one model.
 
     Thirty shallow trees score at least as well on held-out patients as deeper
     or longer ensembles, and each tree level is one pass over the training rows.
     """
-    indexed = [f"{c}_idx" for c in MODEL_CATEGORICAL]
+    indexed = [f"{c}_idx" for c in categorical]
     return Pipeline(
         stages=[
-            StringIndexer(
-                inputCols=MODEL_CATEGORICAL, outputCols=indexed, handleInvalid="keep", stringOrderType="alphabetAsc"
-            ),
-            VectorAssembler(inputCols=[*DISCHARGE_NUMERIC, *indexed], outputCol="features", handleInvalid="keep"),
+            StringIndexer(inputCols=categorical, outputCols=indexed, handleInvalid="keep", stringOrderType="alphabetAsc"),
+            VectorAssembler(inputCols=[*numeric, *indexed], outputCol="features", handleInvalid="keep"),
             GBTClassifier(labelCol="label", featuresCol="features", maxIter=trees, maxDepth=depth, seed=seed, maxBins=bins),
         ]
     )
 
 
-def fit_readmission_model(train: DataFrame) -> PipelineModel:
+def fit_readmission_model(
+    train: DataFrame, numeric: list[str] = DISCHARGE_NUMERIC, categorical: list[str] = MODEL_CATEGORICAL
+) -> PipelineModel:
     train = stable_order(train, "encounter_id").persist()
     try:
-        return readmission_pipeline(bins=tree_bins(train, MODEL_CATEGORICAL)).fit(train)
+        return readmission_pipeline(bins=tree_bins(train, categorical), numeric=numeric, categorical=categorical).fit(train)
     finally:
         train.unpersist()
 
