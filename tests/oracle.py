@@ -17,6 +17,7 @@ TABLES = [
     "charge_lines",
     "lab_results",
     "messages",
+    *[f"visits_extract_{i}" for i in range(1, 5)],
 ]
 
 
@@ -25,6 +26,8 @@ def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
+        if not os.path.exists(path):
+            continue
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from caresight.plans.common import current, table
 from caresight.sources import readers, tables
 from caresight.sources.schemas import VISITS
 from caresight.sources.sinks import write_predictions
-from caresight.streaming import incremental, jobs
+from caresight.streaming import deliveries, incremental, jobs
 
 
 def fresh_dir():
@@ -209,3 +210,32 @@ def test_incremental_features_resume_and_match_full_build(spark, odd_dir):
     expected = encounters.encounter_table(spark, odd_dir)
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
+
+
+def test_deliveries_survive_stops_and_repeats(spark):
+    """Made-up deliveries: a version comes twice, an old one late, and one delivery is read again under its number."""
+    landing, root = fresh_dir(), fresh_dir()
+    day = [dt.datetime(2024, 1, d) for d in range(1, 9)]
+
+    def deliver(number, rows):
+        table = spark.createDataFrame(rows, "encounter_id long, patient_id long, updated_at timestamp")
+        pq.write_table(table.toArrow(), f"{landing}/visits_extract_{number}.parquet")
+
+    def state():
+        return {r["encounter_id"]: (r["patient_id"], r["first_extract"], r["last_extract"]) for r in deliveries.read_delivered_state(spark, root).collect()}
+
+    def read():
+        jobs.run_to_end(deliveries.start_delivery_upsert(spark, landing, root, "*.parquet"))
+        return state()
+
+    assert state() == {}
+    deliver(1, [(1, 10, day[0]), (1, 11, day[2]), (2, None, day[1])])
+    assert read() == {1: (11, 1, 1), 2: (None, 1, 1)} == read()
+    deliver(2, [(1, 12, day[2]), (2, 20, day[3]), (3, 30, day[0])])
+    assert read() == {1: (11, 1, 1), 2: (20, 1, 2), 3: (30, 2, 2)}
+    deliver(3, [(1, 13, day[1]), (3, 31, day[4]), (3, 31, day[4])])
+    assert read() == {1: (11, 1, 1), 2: (20, 1, 2), 3: (31, 2, 3)}
+    before = state()
+    changes = tables.read_appended(spark, f"{root}/changes")
+    tables.commit_snapshot(spark, f"{root}/changes", changes.where("last_extract = 2"), "again")
+    assert state() == before
