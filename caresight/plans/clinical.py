@@ -7,7 +7,7 @@ SQL over the raw tables; the test-suite checks the jobs against them.
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -295,6 +295,36 @@ FROM p, n, c ca, c cb WHERE ca.code = p.antecedent AND cb.code = p.consequent AN
 """
 
 
+LEAST_PATIENTS, LEAST_SHARE = 5, 0.01
+
+
+def frequent_sequences(stays: DataFrame, least: int = LEAST_PATIENTS, share: float = LEAST_SHARE) -> DataFrame:
+    """``pattern, n_patients, support``: what at least ``least`` patients and a ``share`` of all show over successive stays.
+
+    ``stays`` has ``patient_id, admit_time, encounter_id, codes`` (a set). A pattern lists two or more code sets, each
+    contained in a later stay than the one before. Patterns grow code by code from frequent shorter ones, so only
+    what can still be frequent is ever counted.
+    """
+    in_order = F.array_sort(F.collect_list(F.struct("admit_time", "encounter_id", "codes")))
+    histories = stays.groupBy("patient_id").agg(in_order.alias("stays")).select(F.col("stays.codes").alias("sequence")).persist()
+    n = histories.count()
+    # A little less than wanted, against rounding; the exact limits follow.
+    wanted = max(least / max(n, 1), share) * (1 - 1e-9)
+    longest = 2**31 - 1
+    found = PrefixSpan(minSupport=min(wanted, 1.0), maxPatternLength=longest, sequenceCol="sequence").findFrequentSequentialPatterns(histories)
+    kept = found.where((F.size("sequence") > 1) & (F.col("freq") >= least) & (F.col("freq") >= share * n - 1e-9))
+    return kept.select(
+        F.transform("sequence", lambda codes: F.array_sort(codes)).alias("pattern"), F.col("freq").alias("n_patients"), (F.col("freq") / F.lit(n)).alias("support")
+    )
+
+
+def diagnosis_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which diagnoses tend to follow which over a patient's successive stays."""
+    stays = current(spark, data_dir).where(F.col("patient_id").isNotNull()).select("encounter_id", "patient_id", "admit_time")
+    codes = diagnosis_codes(spark, data_dir).groupBy("encounter_id").agg(F.collect_set("code").alias("codes"))
+    return frequent_sequences(stays.join(codes, "encounter_id"))
+
+
 SIMILAR_JACCARD = 0.5
 NEIGHBOURS = 5
 
