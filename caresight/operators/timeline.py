@@ -234,3 +234,18 @@ def running_max(
     before = summary.select(key, "_b", F.max("_bmax").over(w_before).alias("_before"))
     joined = local.join(before, [key, "_b"])
     return joined.select(*df.columns, F.greatest("_in", "_before").alias(name))
+
+
+def number_rows(df: DataFrame, keys: list[str], bucket: Column, order: list[Column], name: str) -> DataFrame:
+    """Add ``name`` = 1, 2, ... over the rows with the same ``keys`` in ``order``.
+
+    ``bucket`` must be a coarse, non-decreasing function of ``order``, and neither it nor the keys may be null.
+    As in ``running_max``, rows are windowed per bucket and the counts of earlier buckets are added, so that
+    a key with very many rows is spread over one task per bucket.
+    """
+    staged = df.withColumn("_b", bucket)
+    within = F.row_number().over(Window.partitionBy(*keys, "_b").orderBy(*order))
+    counts = staged.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select(*keys, "_b", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return staged.withColumn("_in", within).join(before, [*keys, "_b"]).select(*df.columns, (F.col("_in") + F.col("_before")).alias(name))

@@ -138,3 +138,9 @@ def read_once_per_tag(spark: SparkSession, root: str) -> DataFrame | None:
     """Union of one committed snapshot per tag: the newest, if an input batch was applied again."""
     newest = {s.tag: s.path for s in committed_snapshots(spark, root)}
     return spark.read.parquet(*newest.values()) if newest else None
+
+
+def snapshots_before(spark: SparkSession, root: str, batch_id: int) -> list[Snapshot]:
+    """The newest committed snapshot of each stream batch before ``batch_id`` (tags ``b<batch id>``), oldest batch first."""
+    newest = {int(s.tag[1:]): s for s in committed_snapshots(spark, root)}
+    return [newest[i] for i in sorted(newest) if i < batch_id]
