@@ -143,6 +143,20 @@ def test_patient_clusters_are_a_good_fixed_point(spark, sf_dir):
     assert wcss <= reference * 1.05
 
 
+def test_nearest_centres_and_steps_of_several_runs(spark):
+    """The choice among centres grows with their number only, and one pass steps all runs like plain NumPy."""
+    rng = np.random.default_rng(3)
+    points, runs = rng.normal(size=(200, 3)), [rng.normal(size=(k, 3)) for k in (12, 5)]
+    profiles = spark.createDataFrame(points.tolist(), ", ".join(f"{c} double" for c in models.PROFILE))
+    nearest = [((points[:, None] - c) ** 2).sum(-1).argmin(1) for c in runs]
+    chosen = models._nearest(runs[0].tolist())
+    assert str(chosen).count("visits") <= 12
+    assert [r[0] for r in profiles.select(chosen).collect()] == nearest[0].tolist()
+    for centres, near, (cost, new) in zip(runs, nearest, models._next_centres(profiles, runs)):
+        assert cost == pytest.approx(((points - centres[near]) ** 2).sum())
+        assert new == pytest.approx(np.array([points[near == i].mean(0) if (near == i).any() else c for i, c in enumerate(centres)]))
+
+
 def test_feature_importance_covers_every_input(spark, sf_dir):
     rows = models.feature_importance(spark, sf_dir).collect()
     assert {r.feature for r in rows} == set(models.DISCHARGE_NUMERIC) | set(models.MODEL_CATEGORICAL)
