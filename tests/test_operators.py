@@ -23,6 +23,13 @@ def test_similarity_join_finds_every_pair_among_crowded_sets(spark, threshold):
     assert got == pytest.approx({pair: j for pair, j in exact.items() if j >= threshold})
 
 
+def test_similarity_join_decides_pairs_where_they_meet(spark):
+    """Two joins bring in how often items are used, one lets sets meet; candidates are not stored to look up their sets."""
+    sets = spark.createDataFrame([(1, ["a", "b"]), (2, ["a", "b", "c"])], "k long, items array<string>")
+    plan = similar_pairs(sets, "k", "items", 0.5)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join Inner") == 3
+
+
 def test_naive_bayes_scores_known_and_unknown_slots(spark):
     train = spark.createDataFrame([(0, ["a", "b"]), (0, ["a", "c"]), (1, ["b", "c"])], "label int, slots array<string>")
     rows = spark.createDataFrame([(1, ["a", "b"]), (2, ["new"]), (3, []), (4, None)], "id long, slots array<string>")
