@@ -1,11 +1,11 @@
 """Finding personal data: fixed patterns, and a linear-chain conditional random field for other spellings.
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers in
-their usual forms. The random field reads the words around digits and at signs
-by their shape (``(988) 555-0132`` is ``(999) 999-9999``) and labels each of
-them, so it also finds forms that no pattern lists, such as phone numbers
-without a country code. It is trained on a small table of labelled phrases and
-decoded for many passages at once with the Viterbi algorithm.
+their usual forms. The random field reads all words by their shape
+(``(988) 555-0132`` is ``(999) 999-9999``) and labels each of them, so it also
+finds forms that no pattern lists, such as phone numbers without a country
+code. It is trained on a small table of labelled phrases and decoded for many
+passages at once with the Viterbi algorithm.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,8 @@ from pyspark.sql import functions as F
 from caresight.sources.readers import table_path
 
 KINDS = ("email", "ip", "card", "phone")
-#: Words on each side of a word with a digit or at sign that the random field sees.
-REACH = 3
+#: About so many words are scored together.
+SCORED_WORDS = 200_000
 
 #: Phrases with the personal data in braces. All of it is invented.
 PHRASES = """
@@ -140,20 +141,15 @@ def word_shape(word: str) -> str:
     return re.sub("9{6,}", "999999", re.sub("[0-9]", "9", shape))
 
 
+def shape_features(shape: str) -> list[str]:
+    """Feature names of a word by its own shape: the shape itself and what signs it holds."""
+    return ["bias", f"shape {shape}", f"digits {min(shape.count('9'), 8)}", *(f"holds {c}" for c in "@.-+(:/=$" if c in shape)]
+
+
 def word_features(words: list[str]) -> list[list[str]]:
-    """Feature names of each word: its own shape, those of its neighbours, and what signs it holds."""
+    """Feature names of each word: those of its own shape, and the shapes of its neighbours."""
     shapes = ["<", *map(word_shape, words), ">"]
-    return [
-        [
-            "bias",
-            f"shape {shapes[i]}",
-            f"before {shapes[i - 1]}",
-            f"after {shapes[i + 1]}",
-            f"digits {min(shapes[i].count('9'), 8)}",
-            *(f"holds {c}" for c in "@.-+(:/=$" if c in shapes[i]),
-        ]
-        for i in range(1, len(shapes) - 1)
-    ]
+    return [[*shape_features(s), f"before {b}", f"after {a}"] for b, s, a in zip(shapes, shapes[1:], shapes[2:])]
 
 
 @dataclass(frozen=True)
@@ -164,20 +160,26 @@ class Tagger:
     weights: np.ndarray
     steps: np.ndarray
 
-    def scores(self, passages: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
-        """Label scores per passage and word, padded with zeros, and the passages' lengths."""
-        lengths = np.array([len(p) for p in passages])
-        out = np.zeros((len(passages), lengths.max(), len(self.steps)))
-        for i, words in enumerate(passages):
-            for j, names in enumerate(word_features(words)):
-                out[i, j] = self.weights[[self.features[n] for n in names if n in self.features]].sum(axis=0)
-        return out, lengths
-
-    def decode(self, passages: list[list[str]]) -> list[list[int]]:
-        """The likeliest labels of each passage (0 is none, then ``KINDS`` in order), by the Viterbi algorithm."""
+    def scores(self, names: list[list[str]]) -> np.ndarray:
+        """The label scores of each list of features."""
+        return np.array([self.weights[[self.features[n] for n in ns if n in self.features]].sum(axis=0) for ns in names])
+
+    def margins(self) -> tuple[np.ndarray, np.ndarray]:
+        """By how much "none" must beat each other label at a word to win there whatever the labels around it are, and
+        by how much it must do so at all words of a stretch to win on the whole stretch."""
+        into, out = (self.steps - self.steps[:, :1]).max(axis=0), (self.steps - self.steps[:1]).max(axis=1)
+        gain = self.steps - self.steps[0, 0]
+        begin = np.maximum(gain[0], 0)
+        return (np.maximum(into, 0) + np.maximum(out, 0))[1:], (begin + np.maximum((gain - begin).max(axis=1), 0))[1:]
+
+    def decode(self, passages: list[np.ndarray]) -> list[list[int]]:
+        """The likeliest labels (0 is none, then ``KINDS`` in order) of passages given as label scores per word, by the Viterbi algorithm."""
         if not passages:
             return []
-        unary, lengths = self.scores(passages)
+        lengths = np.array([len(p) for p in passages])
+        unary = np.zeros((len(passages), lengths.max(), len(self.steps)))
+        for i, scores in enumerate(passages):
+            unary[i, : len(scores)] = scores
         best, back = unary[:, 0], []
         for t in range(1, unary.shape[1]):
             paths = best[:, :, None] + self.steps
@@ -246,20 +248,50 @@ def train(examples: list[tuple[list[str], list[int]]], turns: int = 150, penalty
     return Tagger(names, weights, steps)
 
 
-def _passages(text: str) -> list[list[re.Match]]:
-    """Runs of words within ``REACH`` words of one that holds a digit or an at sign."""
-    if "@" not in text and not _DIGIT.search(text):
-        return []
-    words = list(_WORD.finditer(text))
-    marked = [i for i, m in enumerate(words) if "@" in m[0] or _DIGIT.search(m[0])]
-    runs = []
-    for i in marked:
-        first, last = max(i - REACH, 0), min(i + REACH + 1, len(words))
-        if runs and first <= runs[-1][1]:
-            runs[-1][1] = last
-        else:
-            runs.append([first, last])
-    return [words[a:b] for a, b in runs]
+class _Shapes(dict):
+    """The number of each word's shape, given out as words are looked up; 0 and 1 stand for a text's ends."""
+
+    def __init__(self) -> None:
+        self.shapes = {"<": 0, ">": 1, "a": 2, "A": 3}
+
+    def __missing__(self, word: str) -> int:
+        if word.isalpha():
+            return 3 if word[0].isupper() else 2
+        self[word] = self.shapes.setdefault(word_shape(word), len(self.shapes))
+        return self[word]
+
+
+def _passages(texts: list[str], tagger: Tagger) -> Iterator[tuple[int, int, np.ndarray]]:
+    """``text, first word, label scores`` of all stretches of words that may hold personal data.
+
+    Every word of every text is scored. Where "none" wins whatever the labels around it are, the chain of labels falls
+    into parts that do not depend on each other. Parts in which "none" wins on the whole need no decoding; the others
+    are given with one word of the first kind at each end.
+    """
+    known, flow, starts = _Shapes(), [], []
+    for i, text in enumerate(texts):
+        starts.append((i, len(flow) + 1))
+        flow += [0, *map(known.__getitem__, _WORD.findall(text)), 1]
+        if len(flow) >= SCORED_WORDS or i == len(texts) - 1:
+            yield from _open_parts(np.array(flow), list(known.shapes), starts, tagger)
+            known, flow, starts = _Shapes(), [], []
+
+
+def _open_parts(flow: np.ndarray, shapes: list[str], starts: list[tuple[int, int]], tagger: Tagger) -> Iterator[tuple[int, int, np.ndarray]]:
+    own, before, after = (tagger.scores([f(s) for s in shapes]) for f in (shape_features, lambda s: [f"before {s}"], lambda s: [f"after {s}"]))
+    scores = own[flow]
+    scores[1:] += before[flow[:-1]]
+    scores[:-1] += after[flow[1:]]
+    lead, (anywhere, together) = scores[:, :1] - scores[:, 1:], tagger.margins()
+    places = np.flatnonzero((lead <= anywhere).any(axis=1) & (flow > 1))
+    part = np.cumsum(np.diff(places, prepend=places[:1]) > 1)
+    wanted = np.unique(part[(lead[places] <= together).any(axis=1)])
+    firsts, lasts = (places[np.searchsorted(part, wanted, side) - shift] for side, shift in (("left", 0), ("right", 1)))
+    firsts, lasts = firsts - (flow[firsts - 1] > 1), lasts + (flow[lasts + 1] > 1)
+    owners = np.searchsorted([start for _, start in starts], firsts, "right") - 1
+    for owner, first, last in zip(owners, firsts, lasts):
+        text, start = starts[owner]
+        yield text, int(first) - start, scores[first : last + 1]
 
 
 def _plausible(kind: str, found: str) -> bool:
@@ -278,11 +310,13 @@ def _plausible(kind: str, found: str) -> bool:
 def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
     """Personal data that the random field finds in each text."""
     spans: list[list[Span]] = [[] for _ in texts]
-    passages = [(i, run) for i, text in enumerate(texts) for run in _passages(text)]
-    passages.sort(key=lambda p: len(p[1]))
+    passages = sorted(_passages(texts, tagger), key=lambda p: len(p[2]))
     for start in range(0, len(passages), 512):
         part = passages[start : start + 512]
-        for (i, run), labels in zip(part, tagger.decode([[m[0] for m in run] for _, run in part])):
+        for (i, first, _), labels in zip(part, tagger.decode([scores for _, _, scores in part])):
+            if not any(labels):
+                continue
+            run = list(islice(_WORD.finditer(texts[i]), first, first + len(labels)))
             at = 0
             while at < len(run):
                 end = at + 1

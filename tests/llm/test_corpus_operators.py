@@ -202,6 +202,19 @@ def test_patterns_and_tagger_find_personal_data(spark, odd_docs):
     assert personal_data.personal_data(odd_docs, tagger).where("spans = ''").count() == odd_docs.count()
 
 
+def test_tagger_labels_every_word_as_on_whole_texts(prose):
+    """Addresses without any digit or at sign are found too; they and the numbers are made up for this test."""
+    tagger = personal_data.train(personal_data.labelled_phrases())
+    phrases = ["contact k_lind[at]example.net for access", "please call (303) 555-0171 in 2021", "room 12 , floor 3", "card 4111/1111/1111/1111 is closed"]
+    texts = [f"{prose(600 + i, 30)} {phrases[i % 4]} {prose(700 + i, i)} {phrases[i % 3]}" for i in range(40)] + ["", "one"]
+    found = [[0] * len(text.split()) for text in texts]
+    parts = list(personal_data._passages(texts, tagger))
+    for (i, first, _), labels in zip(parts, tagger.decode([scores for _, _, scores in parts])):
+        found[i][first : first + len(labels)] = labels
+    assert found == [tagger.decode([tagger.scores(personal_data.word_features(text.split()))])[0] if text else [] for text in texts]
+    assert [(k, phrases[0][a:b]) for k, a, b in personal_data.tagged_spans(phrases[:1], tagger)[0]] == [("email", "k_lind[at]example.net")]
+
+
 @needs_tokenizers
 def test_every_prefix_has_the_count_of_the_tokenizer_library():
     path = os.path.join(TOKENIZERS, token_counts.VOCABULARY)
