@@ -94,7 +94,7 @@ def coarser_traits(people: DataFrame, least: int = LEAST_GROUP) -> DataFrame:
     return people.alias("p").join(groups.alias("g"), same).select(*rest, *[F.col(f"g.kept_{c}").alias(c) for c in SHARED_TRAITS])
 
 
-def extracted_stays(visits: DataFrame, patients: DataFrame, catalog: DataFrame, secret: str) -> DataFrame:
+def extract_stays(visits: DataFrame, patients: DataFrame, catalog: DataFrame, secret: str) -> DataFrame:
     """One row per stay of a known patient, without identifiers, dates or traits that few patients share.
 
     ``visits`` holds the current encounters. Stays are numbered per patient and dated from the patient's first one.
@@ -131,7 +131,7 @@ def research_extract(spark: SparkSession, data_dir: str, secret: str | None = No
     """
     secret = secret or secrets.token_hex(32)
     visits = store_table(current(spark, data_dir), f"{run_dir(spark, 'research_extract_source')}/visits")
-    stays = extracted_stays(visits, table(spark, data_dir, "patients"), table(spark, data_dir, "code_catalog"), secret)
+    stays = extract_stays(visits, table(spark, data_dir, "patients"), table(spark, data_dir, "code_catalog"), secret)
     # Sorted by the key, so that the order of rows tells nothing about the order of the source.
     ordered = stays.repartition("person_key").sortWithinPartitions("person_key", "stay_no")
     return store_table(ordered, f"{run_dir(spark, 'research_extract')}/stays")
