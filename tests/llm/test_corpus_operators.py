@@ -133,19 +133,19 @@ def test_nearly_equal_lines_match_brute_force(spark, prose):
 
 
 def test_long_lines_match_wherever_their_edits_are(spark):
-    """A made-up line of 200 words whose first word runs, in the order in which lines look for matches, are all edited."""
+    """A made-up line of 200 words, edited where it changes the sets of words on which lines first look for matches."""
     words = [f"w{i}" for i in range(200)]
-    code = "".join(chr(33 + (i * i + i // 7) % 90) for i in range(200))
-    runs = spark.createDataFrame([(1, code, 200)], "key long, code string, n_words int")
-    looked = [r["gram"] for r in line_dedup.first_grams(runs).collect()]
-    assert len(looked) == 200 // 9 * line_dedup.GRAM + 1
-    coded = spark.createDataFrame([(" ".join(words),)], "text string").select(F.split("text", " ").alias("words"))
-    code = coded.select(F.array_join(F.transform("words", lambda w: F.char(F.hash(w).bitwiseAND(F.lit(255)))), "").alias("code"), F.lit(200).alias("n_words"))
-    hashes = code.select(line_dedup._grams().alias("g")).first()["g"]
-    # Without frequent runs, they are ordered by their lower 63 bits.
+    once = [words[:i] + [f"changed{i}"] + words[i + 1 :] for i in range(200)]
+    lines = spark.createDataFrame([(i, line, 200) for i, line in enumerate([*once, words])], "place int, words array<string>, n_words int")
+    looked = {r["place"]: r["sets"] for r in lines.select("place", line_dedup.meeting_sets([]).alias("sets")).collect()}
+    first = looked.pop(200)
+    assert len(first) == 200 // 10 * 2 + 1
+    places = []
+    for found in first:
+        places += [i for i in range(200) if found not in looked[i] and i not in places][:1]
     edited = list(words)
-    for place in sorted(range(len(hashes)), key=lambda i: hashes[i] & (1 << 63) - 1)[:20]:
-        edited[place + 1] = f"changed{place}"
+    for place in places[:20]:
+        edited[place] = f"changed{place}"
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited))], "doc_id long, text string")
     assert [r["doc_id"] for r in line_dedup.repeated_lines(spark, docs).collect()] == [2]
 
