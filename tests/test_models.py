@@ -171,3 +171,11 @@ def test_naive_bayes_risks_sum_with_prior(spark, sf_dir):
         slots = [np.exp(v) for (label, feature), v in model.items() if label == c and feature != "__prior__"]
         # Each encounter fills two slots, so each label's slot probabilities sum to 1.
         assert sum(slots) == pytest.approx(1.0)
+
+
+def test_first_scoring_builds_rows_once(spark, sf_dir, monkeypatch):
+    built, rows = [], models.readmission_rows
+    monkeypatch.setattr(models, "readmission_rows", lambda *given: built.append(1) or rows(*given))
+    monkeypatch.setattr(models, "model_name", lambda name, data_dir: f"{name}-first-scoring")
+    scored = models.readmission_batch_score(spark, sf_dir)
+    assert len(built) == 1 and scored.count() > 0
