@@ -1,5 +1,7 @@
 """Model jobs: quality floors, determinism and agreement with small exact fits."""
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -173,9 +175,13 @@ def test_naive_bayes_risks_sum_with_prior(spark, sf_dir):
         assert sum(slots) == pytest.approx(1.0)
 
 
-def test_first_scoring_builds_rows_once(spark, sf_dir, monkeypatch):
-    built, rows = [], models.readmission_rows
+def test_first_scoring_builds_rows_once_and_one_file_per_folder(spark, sf_dir, monkeypatch):
+    built, paths = [], []
+    rows, write = models.readmission_rows, models.write_table
     monkeypatch.setattr(models, "readmission_rows", lambda *given: built.append(1) or rows(*given))
+    monkeypatch.setattr(models, "write_table", lambda df, path, **kw: paths.append(path) or write(df, path, **kw))
     monkeypatch.setattr(models, "model_name", lambda name, data_dir: f"{name}-first-scoring")
     scored = models.readmission_batch_score(spark, sf_dir)
     assert len(built) == 1 and scored.count() > 0
+    folders = [os.path.dirname(f) for f in spark.read.parquet(paths[-1]).inputFiles()]
+    assert len(folders) == len(set(folders))
