@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from caresight.operators import naive_bayes
 from caresight.operators.similarity import similar_pairs
 from caresight.plans import models
+from caresight.sources.sinks import FREE_SHUFFLES, store_table
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.7])
@@ -52,3 +54,22 @@ def test_trees_fit_and_score_with_hundreds_of_payers(spark):
     unseen = rows.limit(5).withColumn("payer", F.lit("a payer not seen in training"))
     risks = [r.risk for r in models.score_readmission(model, rows.unionByName(unseen)).collect()]
     assert len(risks) == 1205 and all(0 <= r <= 1 and not math.isnan(r) for r in risks)
+
+
+def test_stored_tables_leave_no_shuffle_files(spark, tmp_path):
+    """Jobs of many steps would otherwise need disk for the shuffles of all of them at once."""
+
+    def shuffles() -> set[str]:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    setting = spark.conf.get(FREE_SHUFFLES, None)
+    before = shuffles()
+    counts = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    assert {r["count"] for r in store_table(counts, str(tmp_path / "counts")).collect()} == {142, 143}
+    for _ in range(50):
+        if shuffles() <= before:
+            break
+        time.sleep(0.2)
+    assert shuffles() <= before
+    assert spark.conf.get(FREE_SHUFFLES, None) == setting
